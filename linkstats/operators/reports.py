@@ -34,10 +34,18 @@ def _latest_named(name_col: str = "server_name") -> Column:
 def timeline(speedtest: DataFrame, iperf: DataFrame) -> DataFrame:
     """Per source and second: mean throughput, latency and jitter, and one server name.
 
+    The rows of ``timeline_rows``, sorted by file, then source.
+    """
+    return timeline_rows(speedtest, iperf).orderBy("file", "source")
+
+
+def timeline_rows(speedtest: DataFrame, iperf: DataFrame) -> DataFrame:
+    """Per source and second: mean throughput, latency and jitter, and one server name.
+
     ``speedtest`` and ``iperf`` carry at least batch_id, ts, server_name and
     the metrics (stored rows or freshly collapsed batches). Rows without a
     time are left out. The two sources never merge; batches and servers
-    within one second do. Sorted by file, then source.
+    within one second do.
     """
     st = (speedtest.filter(F.col("ts").isNotNull())
           .groupBy(F.lit("speedtest").alias("source"), second_label("ts").alias("file"))
@@ -51,7 +59,7 @@ def timeline(speedtest: DataFrame, iperf: DataFrame) -> DataFrame:
                _latest_named().alias("server_name"))
           .select("*", none.alias("download_jitter"), none.alias("latency"),
                   none.alias("upload_jitter")))
-    return st.unionByName(ip).select(*TIMELINE_COLUMNS).orderBy("file", "source")
+    return st.unionByName(ip).select(*TIMELINE_COLUMNS)
 
 
 def speedtest_by_server(store: DataFrame) -> DataFrame:

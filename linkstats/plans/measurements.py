@@ -94,8 +94,8 @@ PAIR_IPERF_LEGS_SQL = "WITH " + _LEGS + "SELECT * FROM runs"
 COLLAPSE_IPERF_SQL = "WITH " + _LEGS + """
 SELECT batch_id, 'iPerf3' AS mode,
   arg_min_null(server_name, run_no) AS server_name, arg_min_null(ts, run_no) AS ts,
-  avg(CASE WHEN isnan(download_mbps) THEN NULL ELSE download_mbps END) AS download_mbps,
-  avg(CASE WHEN isnan(upload_mbps) THEN NULL ELSE upload_mbps END) AS upload_mbps,
+  avg(CASE WHEN (download_mbps::VARCHAR = 'nan') THEN NULL ELSE download_mbps END) AS download_mbps,
+  avg(CASE WHEN (upload_mbps::VARCHAR = 'nan') THEN NULL ELSE upload_mbps END) AS upload_mbps,
   arg_min_null(num_streams_dl, run_no) AS num_streams_dl,
   arg_min_null(num_streams_ul, run_no) AS num_streams_ul, count(*) AS runs
 FROM runs GROUP BY batch_id

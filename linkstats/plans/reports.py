@@ -15,17 +15,17 @@ from linkstats.sources import read_table
 TIMELINE_SQL = """
 WITH st AS (
   SELECT 'speedtest' AS source, strftime(ts AT TIME ZONE 'UTC', '%Y-%m-%d_%H-%M-%S') AS file,
-         avg(CASE WHEN isnan(download_mbps) THEN NULL ELSE download_mbps END) AS download_mbps,
-         avg(CASE WHEN isnan(upload_mbps) THEN NULL ELSE upload_mbps END) AS upload_mbps,
+         avg(CASE WHEN (download_mbps::VARCHAR = 'nan') THEN NULL ELSE download_mbps END) AS download_mbps,
+         avg(CASE WHEN (upload_mbps::VARCHAR = 'nan') THEN NULL ELSE upload_mbps END) AS upload_mbps,
          arg_max(server_name, (ts, batch_id)) FILTER (WHERE server_name IS NOT NULL) AS server_name,
-         avg(CASE WHEN isnan(download_jitter) THEN NULL ELSE download_jitter END) AS download_jitter,
-         avg(CASE WHEN isnan(latency) THEN NULL ELSE latency END) AS latency,
-         avg(CASE WHEN isnan(upload_jitter) THEN NULL ELSE upload_jitter END) AS upload_jitter
+         avg(CASE WHEN (download_jitter::VARCHAR = 'nan') THEN NULL ELSE download_jitter END) AS download_jitter,
+         avg(CASE WHEN (latency::VARCHAR = 'nan') THEN NULL ELSE latency END) AS latency,
+         avg(CASE WHEN (upload_jitter::VARCHAR = 'nan') THEN NULL ELSE upload_jitter END) AS upload_jitter
   FROM speedtest_store WHERE ts IS NOT NULL GROUP BY 1, 2),
 ip AS (
   SELECT 'iperf' AS source, strftime(ts AT TIME ZONE 'UTC', '%Y-%m-%d_%H-%M-%S') AS file,
-         avg(CASE WHEN isnan(download_mbps) THEN NULL ELSE download_mbps END) AS download_mbps,
-         avg(CASE WHEN isnan(upload_mbps) THEN NULL ELSE upload_mbps END) AS upload_mbps,
+         avg(CASE WHEN (download_mbps::VARCHAR = 'nan') THEN NULL ELSE download_mbps END) AS download_mbps,
+         avg(CASE WHEN (upload_mbps::VARCHAR = 'nan') THEN NULL ELSE upload_mbps END) AS upload_mbps,
          arg_max(server_name, (ts, batch_id)) FILTER (WHERE server_name IS NOT NULL) AS server_name,
          CAST(NULL AS DOUBLE) AS download_jitter, CAST(NULL AS DOUBLE) AS latency,
          CAST(NULL AS DOUBLE) AS upload_jitter
@@ -36,20 +36,20 @@ SELECT * FROM st UNION ALL SELECT * FROM ip ORDER BY file, source
 # Means of the six speed-test metrics per exact server name.
 SPEEDTEST_BY_SERVER_SQL = """
 SELECT server_name,
-  avg(CASE WHEN isnan(download_mbps) THEN NULL ELSE download_mbps END) AS download_mbps,
-  avg(CASE WHEN isnan(upload_mbps) THEN NULL ELSE upload_mbps END) AS upload_mbps,
-  avg(CASE WHEN isnan(latency) THEN NULL ELSE latency END) AS latency,
-  avg(CASE WHEN isnan(idle_jitter) THEN NULL ELSE idle_jitter END) AS idle_jitter,
-  avg(CASE WHEN isnan(download_jitter) THEN NULL ELSE download_jitter END) AS download_jitter,
-  avg(CASE WHEN isnan(upload_jitter) THEN NULL ELSE upload_jitter END) AS upload_jitter
+  avg(CASE WHEN (download_mbps::VARCHAR = 'nan') THEN NULL ELSE download_mbps END) AS download_mbps,
+  avg(CASE WHEN (upload_mbps::VARCHAR = 'nan') THEN NULL ELSE upload_mbps END) AS upload_mbps,
+  avg(CASE WHEN (latency::VARCHAR = 'nan') THEN NULL ELSE latency END) AS latency,
+  avg(CASE WHEN (idle_jitter::VARCHAR = 'nan') THEN NULL ELSE idle_jitter END) AS idle_jitter,
+  avg(CASE WHEN (download_jitter::VARCHAR = 'nan') THEN NULL ELSE download_jitter END) AS download_jitter,
+  avg(CASE WHEN (upload_jitter::VARCHAR = 'nan') THEN NULL ELSE upload_jitter END) AS upload_jitter
 FROM speedtest_store GROUP BY server_name
 """
 
 # Mean iPerf download and upload per exact server name.
 IPERF_BY_SERVER_SQL = """
 SELECT server_name,
-  avg(CASE WHEN isnan(download_mbps) THEN NULL ELSE download_mbps END) AS download_mbps,
-  avg(CASE WHEN isnan(upload_mbps) THEN NULL ELSE upload_mbps END) AS upload_mbps
+  avg(CASE WHEN (download_mbps::VARCHAR = 'nan') THEN NULL ELSE download_mbps END) AS download_mbps,
+  avg(CASE WHEN (upload_mbps::VARCHAR = 'nan') THEN NULL ELSE upload_mbps END) AS upload_mbps
 FROM iperf_store GROUP BY server_name
 """
 
@@ -68,7 +68,7 @@ FROM iperf_store ORDER BY ts DESC NULLS LAST, batch_id DESC, created_at DESC LIM
 # Fourth 20-row page by download, NaN and null last.
 PAGE_RESULTS_SQL = """
 SELECT * FROM (
-  SELECT CAST(row_number() OVER (ORDER BY CASE WHEN isnan(download_mbps) THEN NULL ELSE download_mbps END DESC NULLS LAST,
+  SELECT CAST(row_number() OVER (ORDER BY CASE WHEN (download_mbps::VARCHAR = 'nan') THEN NULL ELSE download_mbps END DESC NULLS LAST,
                                  batch_id ASC, created_at ASC) AS INTEGER) AS position,
          batch_id, ts, server_name, download_mbps, upload_mbps, latency, created_at
   FROM speedtest_store)
@@ -80,8 +80,8 @@ FILTER_RESULTS_SQL = """
 SELECT batch_id, ts, server_name, download_mbps, upload_mbps, latency, created_at
 FROM speedtest_store
 WHERE contains(server_name, 'Fibre')
-  AND NOT isnan(download_mbps) AND download_mbps < 100
-  AND NOT isnan(latency) AND latency > 20
+  AND NOT (download_mbps::VARCHAR = 'nan') AND download_mbps < 100
+  AND NOT (latency::VARCHAR = 'nan') AND latency > 20
 """
 
 # Text labels of every stored row.
@@ -112,9 +112,9 @@ WHERE value IS NOT NULL
 # Per UTC day and server: batch count and three means.
 DAILY_SERVER_TREND_SQL = """
 SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, server_name, count(*) AS batches,
-  avg(CASE WHEN isnan(download_mbps) THEN NULL ELSE download_mbps END) AS download_mbps,
-  avg(CASE WHEN isnan(upload_mbps) THEN NULL ELSE upload_mbps END) AS upload_mbps,
-  avg(CASE WHEN isnan(latency) THEN NULL ELSE latency END) AS latency
+  avg(CASE WHEN (download_mbps::VARCHAR = 'nan') THEN NULL ELSE download_mbps END) AS download_mbps,
+  avg(CASE WHEN (upload_mbps::VARCHAR = 'nan') THEN NULL ELSE upload_mbps END) AS upload_mbps,
+  avg(CASE WHEN (latency::VARCHAR = 'nan') THEN NULL ELSE latency END) AS latency
 FROM speedtest_store WHERE ts IS NOT NULL GROUP BY 1, 2
 """
 
@@ -123,7 +123,7 @@ TOP_SERVERS_BY_DOWNLOAD_SQL = """
 WITH s AS (
   SELECT server_name, avg(download_mbps) AS download_mbps, count(*) AS batches
   FROM speedtest_store
-  WHERE server_name IS NOT NULL AND download_mbps IS NOT NULL AND NOT isnan(download_mbps)
+  WHERE server_name IS NOT NULL AND download_mbps IS NOT NULL AND NOT (download_mbps::VARCHAR = 'nan')
   GROUP BY server_name)
 SELECT CAST(row_number() OVER (ORDER BY download_mbps DESC, server_name ASC) AS INTEGER) AS rank,
        server_name, download_mbps, batches
@@ -140,12 +140,12 @@ SELECT (SELECT count(*) FROM speedtest_store) AS speedtest_rows,
 # Speed-test store with NaN metrics as null.
 STORE_NAN_TO_NULL_SQL = """
 SELECT batch_id, mode, ts, server_id, server_name, location, client_ip,
-  CASE WHEN isnan(download_mbps) THEN NULL ELSE download_mbps END AS download_mbps,
-  CASE WHEN isnan(upload_mbps) THEN NULL ELSE upload_mbps END AS upload_mbps,
-  CASE WHEN isnan(latency) THEN NULL ELSE latency END AS latency,
-  CASE WHEN isnan(idle_jitter) THEN NULL ELSE idle_jitter END AS idle_jitter,
-  CASE WHEN isnan(download_jitter) THEN NULL ELSE download_jitter END AS download_jitter,
-  CASE WHEN isnan(upload_jitter) THEN NULL ELSE upload_jitter END AS upload_jitter,
+  CASE WHEN (download_mbps::VARCHAR = 'nan') THEN NULL ELSE download_mbps END AS download_mbps,
+  CASE WHEN (upload_mbps::VARCHAR = 'nan') THEN NULL ELSE upload_mbps END AS upload_mbps,
+  CASE WHEN (latency::VARCHAR = 'nan') THEN NULL ELSE latency END AS latency,
+  CASE WHEN (idle_jitter::VARCHAR = 'nan') THEN NULL ELSE idle_jitter END AS idle_jitter,
+  CASE WHEN (download_jitter::VARCHAR = 'nan') THEN NULL ELSE download_jitter END AS download_jitter,
+  CASE WHEN (upload_jitter::VARCHAR = 'nan') THEN NULL ELSE upload_jitter END AS upload_jitter,
   result_url, created_at, day
 FROM speedtest_store
 """

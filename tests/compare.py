@@ -17,7 +17,7 @@ def duck(sql: str, tables_dir: str) -> pd.DataFrame:
     for t in TABLES:
         p = os.path.join(tables_dir, f"{t}.parquet")
         if os.path.exists(p):
-            con.execute(f"CREATE TABLE {t} AS SELECT * FROM read_parquet('{p}')")
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
     return con.execute(sql).df()
 
 
