@@ -96,19 +96,27 @@ def parse_documents(docs: DataFrame) -> DataFrame:
     )
 
 
+def distinct_parsed(docs: DataFrame) -> DataFrame:
+    """Parsed documents, one per distinct (batch_id, run_no); payload kept for rejects only.
+
+    Repeats are removed before anything filters on ``reason``: a filter on a
+    column computed by the parse would otherwise be pushed below it and parse
+    every payload a second time.
+    """
+    parsed = parse_documents(docs).withColumn(
+        "payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+    return parsed.dropDuplicates(["batch_id", "run_no"])
+
+
 def accepted_runs(docs: DataFrame) -> DataFrame:
     """One typed run row per distinct (batch_id, run_no) with an accepted document."""
-    parsed = parse_documents(docs)
-    return (parsed.filter(F.col("reason").isNull()).select(*RUN_COLUMNS)
-            .dropDuplicates(["batch_id", "run_no"]))
+    return distinct_parsed(docs).filter(F.col("reason").isNull()).select(*RUN_COLUMNS)
 
 
 def rejected_documents(docs: DataFrame) -> DataFrame:
     """One row per distinct (batch_id, run_no) whose document is not accepted, with the reason."""
-    parsed = parse_documents(docs)
-    return (parsed.filter(F.col("reason").isNotNull())
-            .select("batch_id", "run_no", "reason", "payload")
-            .dropDuplicates(["batch_id", "run_no"]))
+    return (distinct_parsed(docs).filter(F.col("reason").isNotNull())
+            .select("batch_id", "run_no", "reason", "payload"))
 
 
 def collapse_runs(runs: DataFrame) -> DataFrame:

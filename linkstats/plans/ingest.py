@@ -29,16 +29,12 @@ IPERF_OUTPUT = ["batch_id", "mode", "server_name", "ts", "download_mbps", "uploa
 def ingest_speedtest_docs(spark: SparkSession, docs: DataFrame, store_path: str,
                           quarantine_path: str) -> DataFrame:
     """Ingest speed-test documents into the store at ``store_path``; returns the appended rows."""
-    parsed = ST.parse_documents(docs).withColumn(
-        "payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = ST.distinct_parsed(docs).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rejects = (parsed.filter(F.col("reason").isNotNull())
-                   .select("batch_id", "run_no", "reason", "payload")
-                   .dropDuplicates(["batch_id", "run_no"]))
+                   .select("batch_id", "run_no", "reason", "payload"))
         append_quarantine(spark, rejects, quarantine_path, ["batch_id", "run_no"])
-        runs = (parsed.filter(F.col("reason").isNull()).select(*ST.RUN_COLUMNS)
-                .dropDuplicates(["batch_id", "run_no"]))
+        runs = parsed.filter(F.col("reason").isNull()).select(*ST.RUN_COLUMNS)
         batches = ST.collapse_runs(runs).drop("runs").withColumn("day", utc_day("ts"))
         fresh = new_batches(spark, batches, store_path, "speedtest_store")
     finally:
@@ -64,7 +60,7 @@ def ingest_speedtest(spark: SparkSession, tables_dir: str, store_path: str | Non
     """Ingest ``speedtest_docs`` of a table folder into its speed-test store."""
     store_path = store_path or table_path(tables_dir, "speedtest_store")
     quarantine_path = quarantine_path or table_path(tables_dir, "speedtest_quarantine")
-    return ingest_speedtest_docs(spark, read_table(spark, tables_dir, "speedtest_docs"),
+    return ingest_speedtest_docs(spark, read_table(spark, tables_dir, "speedtest_docs", spread=True),
                                  store_path, quarantine_path)
 
 

@@ -16,12 +16,12 @@ from linkstats.sources import read_table
 
 def parse_speedtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed run rows of the accepted speed-test documents."""
-    return ST.accepted_runs(read_table(spark, tables_dir, "speedtest_docs"))
+    return ST.accepted_runs(read_table(spark, tables_dir, "speedtest_docs", spread=True))
 
 
 def speedtest_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Speed-test documents that cannot become runs, with the reason."""
-    return ST.rejected_documents(read_table(spark, tables_dir, "speedtest_docs"))
+    return ST.rejected_documents(read_table(spark, tables_dir, "speedtest_docs", spread=True))
 
 
 def collapse_speedtest(spark: SparkSession, tables_dir: str) -> DataFrame:

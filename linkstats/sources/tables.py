@@ -15,9 +15,27 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one measurement table from a table folder."""
-    return read_path(spark, table_path(tables_dir, name), name)
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read one measurement table from a table folder.
+
+    With ``spread``, a scan that yields fewer splits than the cluster has
+    cores is spread evenly over the cores first (see ``spread_narrow``).
+    """
+    df = read_path(spark, table_path(tables_dir, name), name)
+    return spread_narrow(df) if spread else df
+
+
+def spread_narrow(df: DataFrame) -> DataFrame:
+    """Spread a scan with too few splits over all cores before CPU-heavy parsing.
+
+    Parquet splits at row-group boundaries, so a small table written as one
+    row group is read by one task however many cores there are. Large inputs
+    already have enough splits and are returned unchanged (no shuffle).
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
