@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from linkstats.plans import measurements as M
-from tests.reference_speedtest import mean, parse
+from tests.rules_speedtest import mean, parse
 
 
 def _close(a, b):
@@ -16,7 +16,7 @@ def _close(a, b):
 
 
 @pytest.fixture(scope="module")
-def reference(sf001):
+def expected(sf001):
     rows = pq.read_table(os.path.join(sf001, "speedtest_docs.parquet")).to_pylist()
     seen = {}
     for r in rows:
@@ -31,8 +31,8 @@ def reference(sf001):
     return runs, rejects
 
 
-def test_parse_speedtest_matches_python(spark, sf001, reference):
-    runs, _ = reference
+def test_parse_speedtest_matches_python(spark, sf001, expected):
+    runs, _ = expected
     got = {(r.batch_id, r.run_no): r.asDict() for r in M.parse_speedtest(spark, sf001).collect()}
     assert set(got) == set(runs)
     for key, want in runs.items():
@@ -40,16 +40,16 @@ def test_parse_speedtest_matches_python(spark, sf001, reference):
             assert _close(got[key][col], v), (key, col, got[key][col], v)
 
 
-def test_rejects_partition_the_documents(spark, sf001, reference):
-    runs, rejects = reference
+def test_rejects_partition_the_documents(spark, sf001, expected):
+    runs, rejects = expected
     got = {(r.batch_id, r.run_no): (r.reason, r.payload) for r in
            M.speedtest_rejects(spark, sf001).collect()}
     assert got == rejects
     assert not set(got) & set(runs)
 
 
-def test_collapse_speedtest_matches_python(spark, sf001, reference):
-    runs, _ = reference
+def test_collapse_speedtest_matches_python(spark, sf001, expected):
+    runs, _ = expected
     batches = {}
     for (b, n), run in sorted(runs.items()):
         batches.setdefault(b, []).append(run)
@@ -65,8 +65,8 @@ def test_collapse_speedtest_matches_python(spark, sf001, reference):
         assert g["runs"] == len(rs)
 
 
-def test_mixed_server_batches(spark, sf001, reference):
-    runs, _ = reference
+def test_mixed_server_batches(spark, sf001, expected):
+    runs, _ = expected
     per = {}
     for (b, n), run in sorted(runs.items()):
         per.setdefault(b, []).append(run)
@@ -78,8 +78,8 @@ def test_mixed_server_batches(spark, sf001, reference):
     assert got == want
 
 
-def test_batch_report_labels(spark, sf001, reference):
-    runs, _ = reference
+def test_batch_report_labels(spark, sf001, expected):
+    runs, _ = expected
     rows = M.batch_report(spark, sf001).collect()
     assert len(rows) == len(runs)
     for r in rows:
@@ -87,8 +87,8 @@ def test_batch_report_labels(spark, sf001, reference):
             assert r.download_label == f"{r.batch_download_mbps:.2f}"
 
 
-def test_distinct_clients_within_tolerance(spark, sf001, reference):
-    runs, _ = reference
+def test_distinct_clients_within_tolerance(spark, sf001, expected):
+    runs, _ = expected
     exact = {}
     for run in runs.values():
         if run["server_id"] is None:
