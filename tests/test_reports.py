@@ -23,3 +23,19 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_report_matches_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sql, sf001)
+
+
+def test_unbounded_latest_numbers_every_row(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from linkstats.sources import read_table
+    store = read_table(spark, sf001, "speedtest_store").repartition(5)
+    from linkstats.operators import reports as R
+
+    ranked = R.latest_results(store, 0)
+    rows = ranked.orderBy("rank").collect()
+    assert [r["rank"] for r in rows] == list(range(1, store.count() + 1))
+    bounded = R.latest_results(store, 50).orderBy("rank").collect()
+    key = ["rank", "batch_id", "created_at"]
+    assert [tuple(r[k] for k in key) for r in rows[:50]] == [tuple(r[k] for k in key) for r in bounded]
+    assert ranked.filter(F.col("rank").isNull()).count() == 0
