@@ -19,12 +19,16 @@ from linkstats.functions import (
 )
 from linkstats.schemas import SPEEDTEST_FIRST_RUN, SPEEDTEST_METRICS, SPEEDTEST_MODE
 
-# Top-level sections of a document; each is kept as raw JSON text and parsed on its own,
-# so that a key that is absent can be told apart from a key that holds null.
+# Top-level sections of a document. Each section is read as a map of its keys, so that a
+# key that is absent can be told apart from a key that holds null.
 _SECTIONS = ["timestamp", "ping", "download", "upload", "interface", "server", "result"]
-_DOC = T.StructType([T.StructField(s, T.StringType()) for s in _SECTIONS]
-                    + [T.StructField("_corrupt_record", T.StringType())])
 _OBJ = T.MapType(T.StringType(), T.StringType())
+_CORRUPT = T.StructField("_corrupt_record", T.StringType())
+_DOC = T.StructType([T.StructField("timestamp", T.StringType())]
+                    + [T.StructField(s, _OBJ) for s in _SECTIONS[1:]] + [_CORRUPT])
+# The same document with every section as raw text: tells a JSON object whose section is
+# not an object from text that is not a JSON object at all.
+_DOC_TEXT = T.StructType([T.StructField(s, T.StringType()) for s in _SECTIONS] + [_CORRUPT])
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
                  "allowNonNumericNumbers": "true"}
 
@@ -55,10 +59,13 @@ def parse_documents(docs: DataFrame) -> DataFrame:
     """
     doc = F.from_json("payload", _DOC, _JSON_OPTIONS)
     step1 = docs.select("batch_id", "run_no", "payload", doc.alias("d"))
-    is_object = F.col("d").isNotNull() & F.col("d._corrupt_record").isNull()
-    sections = {s: F.from_json(F.col(f"d.{s}"), _OBJ).alias(s) for s in _SECTIONS[1:]}
+    parsed_ok = F.col("d").isNotNull() & F.col("d._corrupt_record").isNull()
+    # Only documents that failed the first parse are parsed again (OR short-circuits).
+    as_text = F.from_json("payload", _DOC_TEXT, _JSON_OPTIONS)
+    is_object = parsed_ok | (as_text.isNotNull() & as_text["_corrupt_record"].isNull())
     step2 = step1.select("batch_id", "run_no", "payload", is_object.alias("is_object"),
-                         F.col("d.timestamp").alias("timestamp_text"), *sections.values())
+                         F.col("d.timestamp").alias("timestamp_text"),
+                         *[F.col(f"d.{s}").alias(s) for s in _SECTIONS[1:]])
     step3 = step2.select(
         "*",
         F.from_json(F.col("download")["latency"], _OBJ).alias("download_latency"),

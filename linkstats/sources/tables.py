@@ -25,16 +25,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = F
     return spread_narrow(df) if spread else df
 
 
+SPREAD_BELOW_SPLITS = 64
+
+
 def spread_narrow(df: DataFrame) -> DataFrame:
-    """Spread a scan with too few splits over all cores before CPU-heavy parsing.
+    """Spread a small scan with too few splits over the cores before CPU-heavy parsing.
 
     Parquet splits at row-group boundaries, so a small table written as one
-    row group is read by one task however many cores there are. Large inputs
-    already have enough splits and are returned unchanged (no shuffle).
+    row group is read by one task however many cores there are. Only scans
+    with fewer than ``SPREAD_BELOW_SPLITS`` splits (and fewer than the cores)
+    are spread; larger inputs already run wide, and shuffling their raw text
+    would cost more than it saves, so they are returned unchanged.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
+    splits = df.rdd.getNumPartitions()
+    if splits < min(target, SPREAD_BELOW_SPLITS):
+        return df.repartition(min(target, SPREAD_BELOW_SPLITS * 4))
     return df
 
 

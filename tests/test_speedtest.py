@@ -15,9 +15,14 @@ def _close(a, b):
     return a == b
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
 @pytest.fixture(scope="module")
-def expected(sf001):
-    rows = pq.read_table(os.path.join(sf001, "speedtest_docs.parquet")).to_pylist()
+def expected(tables):
+    rows = pq.read_table(os.path.join(tables, "speedtest_docs.parquet")).to_pylist()
     seen = {}
     for r in rows:
         seen.setdefault((r["batch_id"], r["run_no"]), r["payload"])
@@ -31,29 +36,29 @@ def expected(sf001):
     return runs, rejects
 
 
-def test_parse_speedtest_matches_python(spark, sf001, expected):
+def test_parse_speedtest_matches_python(spark, tables, expected):
     runs, _ = expected
-    got = {(r.batch_id, r.run_no): r.asDict() for r in M.parse_speedtest(spark, sf001).collect()}
+    got = {(r.batch_id, r.run_no): r.asDict() for r in M.parse_speedtest(spark, tables).collect()}
     assert set(got) == set(runs)
     for key, want in runs.items():
         for col, v in want.items():
             assert _close(got[key][col], v), (key, col, got[key][col], v)
 
 
-def test_rejects_partition_the_documents(spark, sf001, expected):
+def test_rejects_partition_the_documents(spark, tables, expected):
     runs, rejects = expected
     got = {(r.batch_id, r.run_no): (r.reason, r.payload) for r in
-           M.speedtest_rejects(spark, sf001).collect()}
+           M.speedtest_rejects(spark, tables).collect()}
     assert got == rejects
     assert not set(got) & set(runs)
 
 
-def test_collapse_speedtest_matches_python(spark, sf001, expected):
+def test_collapse_speedtest_matches_python(spark, tables, expected):
     runs, _ = expected
     batches = {}
     for (b, n), run in sorted(runs.items()):
         batches.setdefault(b, []).append(run)
-    got = {r.batch_id: r.asDict() for r in M.collapse_speedtest(spark, sf001).collect()}
+    got = {r.batch_id: r.asDict() for r in M.collapse_speedtest(spark, tables).collect()}
     assert set(got) == set(batches)
     for b, rs in batches.items():
         g = got[b]
@@ -65,7 +70,7 @@ def test_collapse_speedtest_matches_python(spark, sf001, expected):
         assert g["runs"] == len(rs)
 
 
-def test_mixed_server_batches(spark, sf001, expected):
+def test_mixed_server_batches(spark, tables, expected):
     runs, _ = expected
     per = {}
     for (b, n), run in sorted(runs.items()):
@@ -74,20 +79,20 @@ def test_mixed_server_batches(spark, sf001, expected):
             for b, rs in per.items()}
     want = {b: v for b, v in want.items() if v[1] >= 2}
     got = {r.batch_id: (r.first_server_id, r.servers, r.runs)
-           for r in M.mixed_server_batches(spark, sf001).collect()}
+           for r in M.mixed_server_batches(spark, tables).collect()}
     assert got == want
 
 
-def test_batch_report_labels(spark, sf001, expected):
+def test_batch_report_labels(spark, tables, expected):
     runs, _ = expected
-    rows = M.batch_report(spark, sf001).collect()
+    rows = M.batch_report(spark, tables).collect()
     assert len(rows) == len(runs)
     for r in rows:
         if r.batch_download_mbps is not None:
             assert r.download_label == f"{r.batch_download_mbps:.2f}"
 
 
-def test_distinct_clients_within_tolerance(spark, sf001, expected):
+def test_distinct_clients_within_tolerance(spark, tables, expected):
     runs, _ = expected
     exact = {}
     for run in runs.values():
@@ -98,7 +103,7 @@ def test_distinct_clients_within_tolerance(spark, sf001, expected):
             s.add(run["client_ip"])
         exact[run["server_id"]] = (n + 1, s)
     got = {r.server_id: (r.runs, r.clients_est) for r in
-           M.approx_distinct_clients_per_server(spark, sf001).collect()}
+           M.approx_distinct_clients_per_server(spark, tables).collect()}
     assert set(got) == set(exact)
     for k, (n, s) in exact.items():
         assert got[k][0] == n
