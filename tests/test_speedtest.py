@@ -108,3 +108,38 @@ def test_distinct_clients_within_tolerance(spark, tables, expected):
     for k, (n, s) in exact.items():
         assert got[k][0] == n
         assert abs(got[k][1] - len(s)) <= 0.05 * len(s)
+
+
+def test_acceptance_rules_on_made_up_documents(spark):
+    from linkstats.operators import speedtest as ST
+
+    # Made-up documents, one per acceptance rule.
+    good = ('{"timestamp": "2026-03-01T10:00:00+10:00", "ping": {"latency": NaN, "jitter": 1.0}, '
+            '"download": {"bandwidth": 12500000, "latency": {"jitter": 4.0}}, '
+            '"upload": {"bandwidth": 2500000, "latency": {"jitter": null}}, '
+            '"interface": {"externalIp": "192.0.2.1"}, '
+            '"server": {"id": 1, "name": null, "location": " North "}, "result": {"url": "u"}}')
+    docs = {
+        1: good,
+        2: good.replace('"timestamp": "2026-03-01T10:00:00+10:00", ', ""),
+        3: good.replace('"bandwidth": 2500000', '"bandwidth": null'),
+        4: good.replace('"server": {"id": 1, "name": null, "location": " North "}', '"server": "x"'),
+        5: good.replace('"result": {"url": "u"}', '"result": {}'),
+        6: good.replace('"latency": {"jitter": 4.0}', '"latency": 4.0'),
+        7: "[1, 2]",
+        8: "null",
+        9: good[:80],
+        10: "speedtest: error: timeout",
+    }
+    df = spark.createDataFrame([("b", k, v) for k, v in docs.items()],
+                               "batch_id string, run_no long, payload string")
+    got = {r.run_no: r for r in ST.distinct_parsed(df).collect()}
+    want = {1: None, 2: None, 3: "missing_field", 4: "missing_field", 5: "missing_field",
+            6: "missing_field", 7: "malformed", 8: "malformed", 9: "malformed", 10: "malformed"}
+    assert {k: r.reason for k, r in got.items()} == want
+    for k in want:
+        assert parse(docs[k])[0] == want[k]
+    one = got[1]
+    assert str(one.ts) == "2026-03-01 00:00:00" and got[2].ts is None
+    assert one.latency is None and one.upload_jitter is None and one.server_name is None
+    assert one.location == " North " and one.download_mbps == 100.0 and one.upload_mbps == 20.0
