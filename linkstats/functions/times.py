@@ -28,9 +28,38 @@ def as_utc_wall_clock(ts: Column) -> Column:
     return F.to_utc_timestamp(ts, tz)
 
 
+def _two(c: Column) -> Column:
+    return F.lpad(c.cast("string"), 2, "0")
+
+
+def _utc_fields(ts: Column):
+    """UTC date text, hour, minute, second and microsecond of an instant, by epoch arithmetic."""
+    us = F.unix_micros(ts)
+    day = F.floor(us / F.lit(_MICROS_PER_DAY))
+    of_day = us - day * F.lit(_MICROS_PER_DAY)
+    date = F.date_from_unix_date(day.cast("int")).cast("string")
+    secs = F.floor(of_day / F.lit(1_000_000))
+    return (date, F.floor(secs / 3600), F.floor(secs / 60) % 60, secs % 60,
+            of_day % F.lit(1_000_000))
+
+
 def utc_text(ts, pattern: str) -> Column:
-    """Format an instant in UTC with a datetime pattern."""
+    """Format an instant in UTC with a datetime pattern.
+
+    The three patterns used by the library are rendered from the epoch value,
+    so no time-zone rule (daylight saving included) can shift them; other
+    patterns go through the session zone.
+    """
     ts = F.col(ts) if isinstance(ts, str) else ts
+    if pattern in (SECOND_LABEL, DATETIME_LABEL, ISO_LOCAL):
+        date, h, m, s, us = _utc_fields(ts)
+        if pattern == SECOND_LABEL:
+            return F.concat(date, F.lit("_"), _two(h), F.lit("-"), _two(m), F.lit("-"), _two(s))
+        text = F.concat(date, F.lit(" " if pattern == DATETIME_LABEL else "T"), _two(h),
+                        F.lit(":"), _two(m), F.lit(":"), _two(s))
+        if pattern == ISO_LOCAL:
+            text = F.concat(text, F.lit("."), F.lpad(us.cast("string"), 6, "0"))
+        return text
     return F.date_format(as_utc_wall_clock(ts), pattern)
 
 
