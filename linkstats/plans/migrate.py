@@ -15,6 +15,7 @@ from linkstats.operators import reports as R
 from linkstats.plans.store import append_batches, init_store, read_store
 from linkstats.session import materialize
 from linkstats.sources import read_table, table_path
+from linkstats.sources.archive import with_layout
 
 
 def migrate_archive(spark: SparkSession, archive: DataFrame, speedtest_path: str,
@@ -27,7 +28,9 @@ def migrate_archive(spark: SparkSession, archive: DataFrame, speedtest_path: str
               .unionByName(read_store(spark, iperf_path, "iperf_store")
                            .select(F.lit("iperf").alias("kind"), F.col("batch_id").alias("path")))
               .distinct().withColumn("stored", F.lit(True)))
-    files = L.file_outcomes(archive).join(stored, ["kind", "path"], "left")
+    # Each file is parsed once; the outcomes and both kinds of batch rows read the result.
+    layout = materialize(with_layout(archive))
+    files = L.file_outcomes_of(layout).join(stored, ["kind", "path"], "left")
     outcome = (F.when(F.col("kind") == "skipped", "skipped")
                .when(F.col("runs") == 0, "empty")
                .when(F.col("bad"), "error")
@@ -35,8 +38,8 @@ def migrate_archive(spark: SparkSession, archive: DataFrame, speedtest_path: str
                .otherwise("migrated"))
     status = materialize(files.select("path", "kind", "runs", outcome.alias("outcome")))
     todo = status.filter(F.col("outcome") == "migrated").select(F.col("path").alias("batch_id"))
-    st_rows = materialize(L.speedtest_batches(archive).join(todo, "batch_id", "left_semi"))
-    ip_rows = materialize(L.iperf_batches(archive).join(todo, "batch_id", "left_semi"))
+    st_rows = materialize(L.speedtest_batches_of(layout).join(todo, "batch_id", "left_semi"))
+    ip_rows = materialize(L.iperf_batches_of(layout).join(todo, "batch_id", "left_semi"))
     if not st_rows.isEmpty():
         append_batches(st_rows, speedtest_path, "speedtest_store")
     if not ip_rows.isEmpty():
@@ -66,7 +69,7 @@ def bootstrap_stores(spark: SparkSession, archive: DataFrame, speedtest_path: st
 def migrate_legacy_csv(spark: SparkSession, tables_dir: str, speedtest_path: str | None = None,
                        iperf_path: str | None = None) -> DataFrame:
     """Migrate ``csv_archive`` of a table folder into its stores."""
-    return migrate_archive(spark, read_table(spark, tables_dir, "csv_archive"),
+    return migrate_archive(spark, read_table(spark, tables_dir, "csv_archive", spread=True),
                            speedtest_path or table_path(tables_dir, "speedtest_store"),
                            iperf_path or table_path(tables_dir, "iperf_store"))
 
@@ -74,6 +77,6 @@ def migrate_legacy_csv(spark: SparkSession, tables_dir: str, speedtest_path: str
 def bootstrap_store(spark: SparkSession, tables_dir: str, speedtest_path: str | None = None,
                     iperf_path: str | None = None) -> DataFrame:
     """Entry point: create the stores of a table folder and migrate its archive if both are empty."""
-    return bootstrap_stores(spark, read_table(spark, tables_dir, "csv_archive"),
+    return bootstrap_stores(spark, read_table(spark, tables_dir, "csv_archive", spread=True),
                             speedtest_path or table_path(tables_dir, "speedtest_store"),
                             iperf_path or table_path(tables_dir, "iperf_store"))
