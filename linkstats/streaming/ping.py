@@ -19,6 +19,7 @@ from linkstats.functions import ping_latency_ms
 
 SESSION = ["session_id", "host"]
 
+# Session state: samples ordered by seq; a lost sample's latency is stored as NaN.
 STATE_SCHEMA = "seqs array<long>, lats array<double>, ts array<long>, version long"
 
 MONITOR_EMIT = ("session_id string, host string, seq long, ts_us long, latency double, "
@@ -42,7 +43,7 @@ def _merge(state, frames):
     if state.exists:
         seqs, lats, ts, version = state.get
         seqs = np.asarray(seqs, dtype=np.int64)
-        lats = np.array([np.nan if v is None else v for v in lats], dtype=np.float64)
+        lats = np.asarray(lats, dtype=np.float64)
         ts = np.asarray(ts, dtype=np.int64)
     else:
         seqs, lats, ts, version = (np.empty(0, np.int64), np.empty(0, np.float64),
@@ -57,8 +58,7 @@ def _merge(state, frames):
     seqs, lats, ts = seqs[order], lats[order], ts[order]
     first_new = int(np.searchsorted(seqs, new["seq"].min()))
     version += 1
-    state.update((seqs.tolist(), [None if np.isnan(x) else float(x) for x in lats],
-                  ts.tolist(), version))
+    state.update((seqs.tolist(), lats.tolist(), ts.tolist(), version))
     return seqs, lats, ts, first_new, version
 
 

@@ -26,7 +26,7 @@ def _norm_value(v):
         return None
     if isinstance(v, float):
         if math.isnan(v):
-            return None
+            return "NaN"
         return round(v + 1e-9, 6)
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
