@@ -2,7 +2,6 @@
 
 import csv
 import datetime
-import io
 import math
 
 MISSING = {"", "NaN", "nan", "None", "NA", "N/A", "n/a", "null", "NULL"}

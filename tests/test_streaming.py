@@ -6,7 +6,6 @@ All inputs here are made up for the tests.
 import datetime
 import json
 
-from pyspark.sql import functions as F
 
 from linkstats.operators import iperf as IP
 from linkstats.operators import ping as P
