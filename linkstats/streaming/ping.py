@@ -1,114 +1,83 @@
-"""The ping monitor over captures read as a stream, with checkpointed state per session.
-
-Latency is extracted in the JVM; only the per-session state update runs in
-Python (``applyInPandasWithState``). The state of a session is its samples
-ordered by seq. Captures may arrive out of seq order, late or repeated: a
-repeated seq is ignored, and a late sample re-emits every later row of its
-session whose running values it changes. Every emitted row carries the
-session's emission ``version``; the current answer for a key is its row with
-the highest version (``latest_rows``).
+"""The ping monitor over captures read as a stream.
+
+Captures may arrive out of seq order, hours late or repeated, and a late
+sample changes the running loss of every later sample of its session, so no
+bounded per-key state can keep the answer exact. Instead each micro-batch
+(``foreachBatch``):
+
+1. parses its captures in the JVM and stores the samples not seen before in a
+   samples table, one folder per micro-batch (a replayed micro-batch
+   overwrites its own folder, so nothing is stored twice);
+2. recomputes the sessions it touched with the same chunked session scan as
+   the batch monitor, so a long session is spread over many tasks;
+3. appends the rows from each touched session's earliest new seq onward (or
+   the touched sessions' summaries), stamped with the micro-batch id as
+   ``version``.
+
+The current answer for a key is its row with the highest version
+(``latest_rows``). The stream's checkpoint tracks the input; the samples
+table is the monitor's durable state.
 """
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql import types as T
 
-from linkstats.functions import ping_latency_ms
+from linkstats.operators import ping as P
 
 SESSION = ["session_id", "host"]
-
-# Session state: samples ordered by seq; a lost sample's latency is stored as NaN.
-STATE_SCHEMA = "seqs array<long>, lats array<double>, ts array<long>, version long"
-
-MONITOR_EMIT = ("session_id string, host string, seq long, ts_us long, latency double, "
-                "jitter double, packet_loss double, version long")
-SUMMARY_EMIT = ("session_id string, host string, samples long, lost long, jitter double, "
-                "packet_loss double, first_ts_us long, last_ts_us long, version long")
-
-
-def _samples(captures: DataFrame) -> DataFrame:
-    return captures.select(*SESSION, "seq", F.unix_micros("ts").alias("ts_us"),
-                           ping_latency_ms("returncode", "stdout").alias("latency"))
-
-
-def _merge(state, frames):
-    """Merge new samples into the session state; returns (seq, lat, ts, first_new_index, version)
-    or None when nothing new arrived."""
-    new = pd.concat(list(frames), ignore_index=True)
-    if new.empty:
-        return None
-    new = new.drop_duplicates("seq")
-    if state.exists:
-        seqs, lats, ts, version = state.get
-        seqs = np.asarray(seqs, dtype=np.int64)
-        lats = np.asarray(lats, dtype=np.float64)
-        ts = np.asarray(ts, dtype=np.int64)
-    else:
-        seqs, lats, ts, version = (np.empty(0, np.int64), np.empty(0, np.float64),
-                                   np.empty(0, np.int64), 0)
-    new = new[~new["seq"].isin(seqs)]
-    if new.empty:
-        return None
-    seqs = np.concatenate([seqs, new["seq"].to_numpy(np.int64)])
-    lats = np.concatenate([lats, new["latency"].to_numpy(np.float64, na_value=np.nan)])
-    ts = np.concatenate([ts, new["ts_us"].to_numpy(np.int64)])
-    order = np.argsort(seqs, kind="stable")
-    seqs, lats, ts = seqs[order], lats[order], ts[order]
-    first_new = int(np.searchsorted(seqs, new["seq"].min()))
-    version += 1
-    state.update((seqs.tolist(), lats.tolist(), ts.tolist(), version))
-    return seqs, lats, ts, first_new, version
-
-
-def _monitor_update(key, frames, state):
-    merged = _merge(state, frames)
-    if merged is None:
-        return
-    seqs, lats, ts, i0, version = merged
-    lat = pd.Series(lats)
-    prev_ok = lat.shift(1).ffill()
-    jitter = (lat - prev_ok).abs().fillna(0.0).where(lat.notna())
-    n = np.arange(1, len(lats) + 1)
-    lost = np.cumsum(np.isnan(lats))
-    loss = 100.0 * lost / n
-    yield pd.DataFrame({
-        "session_id": key[0], "host": key[1], "seq": seqs[i0:], "ts_us": ts[i0:],
-        "latency": lats[i0:], "jitter": jitter.to_numpy()[i0:], "packet_loss": loss[i0:],
-        "version": version})
-
-
-def _summary_update(key, frames, state):
-    merged = _merge(state, frames)
-    if merged is None:
-        return
-    seqs, lats, ts, _, version = merged
-    steps = np.abs(np.diff(lats))
-    steps = steps[~np.isnan(steps)]
-    lost = int(np.isnan(lats).sum())
-    yield pd.DataFrame({
-        "session_id": [key[0]], "host": [key[1]], "samples": [len(lats)], "lost": [lost],
-        "jitter": [float(steps.mean()) if len(steps) else None],
-        "packet_loss": [100.0 * lost / len(lats)], "first_ts_us": [int(ts.min())],
-        "last_ts_us": [int(ts.max())], "version": [version]})
-
-
-def monitor_stream(captures: DataFrame) -> DataFrame:
-    """Streaming per-sample monitor rows (latency, running jitter, running loss) with version."""
-    out = _samples(captures).groupBy(*SESSION).applyInPandasWithState(
-        _monitor_update, MONITOR_EMIT, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    return out.select(*SESSION, "seq", F.timestamp_micros("ts_us").alias("ts"), "latency",
-                      "jitter", "packet_loss", "version")
-
-
-def summary_stream(captures: DataFrame) -> DataFrame:
-    """Streaming session summaries (samples, lost, adjacent-pair jitter, loss, span) with version."""
-    out = _samples(captures).groupBy(*SESSION).applyInPandasWithState(
-        _summary_update, SUMMARY_EMIT, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    return out.select(*SESSION, "samples", "lost", "jitter", "packet_loss",
-                      F.timestamp_micros("first_ts_us").alias("first_ts"),
-                      F.timestamp_micros("last_ts_us").alias("last_ts"), "version")
+SAMPLE_KEY = [*SESSION, "seq"]
+SAMPLES = T.StructType([
+    T.StructField("session_id", T.StringType()), T.StructField("host", T.StringType()),
+    T.StructField("seq", T.LongType()), T.StructField("ts", T.TimestampType()),
+    T.StructField("latency", T.DoubleType()), T.StructField("epoch", T.LongType())])
+
+
+def store_new_samples(spark: SparkSession, captures: DataFrame, samples_path: str,
+                      epoch: int) -> DataFrame:
+    """Store the micro-batch's samples not already stored by an earlier micro-batch.
+
+    Returns the new samples (read back from the stored folder).
+    """
+    batch = P.parse_captures(captures).dropDuplicates(SAMPLE_KEY)
+    folder = f"{samples_path.rstrip('/')}/epoch={epoch}"
+    try:
+        earlier = (spark.read.schema(SAMPLES).parquet(samples_path)
+                   .filter(F.col("epoch") < epoch).select(*SAMPLE_KEY))
+        batch = batch.join(earlier, SAMPLE_KEY, "left_anti")
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
+            raise
+    batch.write.mode("overwrite").parquet(folder)
+    return spark.read.schema(SAMPLES).parquet(samples_path).filter(F.col("epoch") == epoch)
+
+
+def _touched(spark: SparkSession, new: DataFrame, samples_path: str):
+    """Earliest new seq per touched session, and the full stored history of those sessions."""
+    touched = new.groupBy(*SESSION).agg(F.min("seq").alias("from_seq"))
+    history = (spark.read.schema(SAMPLES).parquet(samples_path)
+               .join(touched.select(*SESSION), SESSION, "left_semi").drop("epoch"))
+    return touched, history
+
+
+def monitor_batch(spark: SparkSession, captures: DataFrame, samples_path: str,
+                  epoch: int, chunk_size: int = P.DEFAULT_CHUNK) -> DataFrame:
+    """Monitor rows to emit for one micro-batch of captures (with ``version``)."""
+    new = store_new_samples(spark, captures, samples_path, epoch)
+    touched, history = _touched(spark, new, samples_path)
+    rows = P.scan_samples(history, chunk_size).join(touched, SESSION)
+    return (rows.filter(F.col("seq") >= F.col("from_seq"))
+            .select(*SESSION, "seq", "ts", "latency", "jitter", "packet_loss",
+                    F.lit(epoch).cast("long").alias("version")))
+
+
+def summary_batch(spark: SparkSession, captures: DataFrame, samples_path: str,
+                  epoch: int, chunk_size: int = P.DEFAULT_CHUNK) -> DataFrame:
+    """Session summaries to emit for one micro-batch of captures (with ``version``)."""
+    new = store_new_samples(spark, captures, samples_path, epoch)
+    _, history = _touched(spark, new, samples_path)
+    summary = P.summarize_scan(P.scan_samples(history, chunk_size))
+    return summary.withColumn("version", F.lit(epoch).cast("long"))
 
 
 def latest_rows(emitted: DataFrame, key: list[str]) -> DataFrame:
@@ -118,18 +87,59 @@ def latest_rows(emitted: DataFrame, key: list[str]) -> DataFrame:
     return emitted.groupBy(*key).agg(best.alias("__row")).select("__row.*")
 
 
+def _start(captures: DataFrame, step, output_path: str, checkpoint_path: str,
+           samples_path: str, partition_by: list[str], trigger: dict | None):
+    spark = captures.sparkSession
+
+    def process(batch_df, epoch_id):
+        if batch_df.isEmpty():
+            return
+        out = step(spark, batch_df, samples_path, epoch_id)
+        out.write.mode("append").partitionBy(*partition_by).parquet(output_path)
+
+    return (captures.writeStream.foreachBatch(process)
+            .option("checkpointLocation", checkpoint_path)
+            .trigger(**(trigger or {"processingTime": "1 second"})).start())
+
+
 def start_monitor(captures: DataFrame, output_path: str, checkpoint_path: str,
-                  trigger: dict | None = None):
-    """Start the monitor stream writing versioned rows to a per-session Parquet log."""
-    writer = (monitor_stream(captures).writeStream.format("parquet").outputMode("append")
-              .partitionBy("session_id").option("path", output_path)
-              .option("checkpointLocation", checkpoint_path))
-    return writer.trigger(**(trigger or {"processingTime": "1 second"})).start()
+                  trigger: dict | None = None, samples_path: str | None = None):
+    """Start the monitor stream; versioned rows go to a per-session Parquet log."""
+    samples_path = samples_path or f"{output_path.rstrip('/')}_samples"
+    return _start(captures, monitor_batch, output_path, checkpoint_path, samples_path,
+                  ["session_id"], trigger)
 
 
 def start_summary(captures: DataFrame, output_path: str, checkpoint_path: str,
-                  trigger: dict | None = None):
-    """Start the session-summary stream writing versioned rows to Parquet."""
-    writer = (summary_stream(captures).writeStream.format("parquet").outputMode("append")
-              .option("path", output_path).option("checkpointLocation", checkpoint_path))
-    return writer.trigger(**(trigger or {"processingTime": "1 second"})).start()
+                  trigger: dict | None = None, samples_path: str | None = None):
+    """Start the session-summary stream; versioned summaries go to Parquet."""
+    samples_path = samples_path or f"{output_path.rstrip('/')}_samples"
+    return _start(captures, summary_batch, output_path, checkpoint_path, samples_path, [],
+                  trigger)
+
+
+MONITOR_LOG = T.StructType([
+    T.StructField("seq", T.LongType()), T.StructField("host", T.StringType()),
+    T.StructField("ts", T.TimestampType()), T.StructField("latency", T.DoubleType()),
+    T.StructField("jitter", T.DoubleType()), T.StructField("packet_loss", T.DoubleType()),
+    T.StructField("version", T.LongType()), T.StructField("session_id", T.StringType())])
+SUMMARY_LOG = T.StructType([
+    T.StructField("session_id", T.StringType()), T.StructField("host", T.StringType()),
+    T.StructField("samples", T.LongType()), T.StructField("lost", T.LongType()),
+    T.StructField("jitter", T.DoubleType()), T.StructField("packet_loss", T.DoubleType()),
+    T.StructField("first_ts", T.TimestampType()), T.StructField("last_ts", T.TimestampType()),
+    T.StructField("version", T.LongType())])
+
+
+def current_monitor(spark: SparkSession, output_path: str) -> DataFrame:
+    """The monitor's current rows: the latest version per (session_id, host, seq)."""
+    emitted = spark.read.schema(MONITOR_LOG).parquet(output_path)
+    return latest_rows(emitted, SAMPLE_KEY).select(
+        *SESSION, "seq", "ts", "latency", "jitter", "packet_loss")
+
+
+def current_summaries(spark: SparkSession, output_path: str) -> DataFrame:
+    """The current session summaries: the latest version per (session_id, host)."""
+    emitted = spark.read.schema(SUMMARY_LOG).parquet(output_path)
+    return latest_rows(emitted, SESSION).select(
+        *SESSION, "samples", "lost", "jitter", "packet_loss", "first_ts", "last_ts")

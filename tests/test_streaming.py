@@ -62,10 +62,10 @@ def test_ping_streams_equal_batch_across_restart(spark, scratch):
     SP.start_summary(_stream(spark, PING_CAPTURES, landing), summ, f"{scratch}/c2", once).awaitTermination()
 
     batch = spark.createDataFrame([r for p in PARTS for r in p], PING_CAPTURES)
-    got = SP.latest_rows(spark.read.parquet(out), ["session_id", "host", "seq"])
+    got = SP.current_monitor(spark, out)
     cols = ["session_id", "host", "seq", "ts", "latency", "jitter", "packet_loss"]
     assert _rows(got.select(*cols)) == _rows(P.monitor(batch, 2).select(*cols))
-    got = SP.latest_rows(spark.read.parquet(summ), ["session_id", "host"])
+    got = SP.current_summaries(spark, summ)
     cols = ["session_id", "host", "samples", "lost", "jitter", "packet_loss", "first_ts", "last_ts"]
     assert _rows(got.select(*cols)) == _rows(P.session_summary(batch).select(*cols))
 
