@@ -41,11 +41,14 @@ def _buffer(idle_ms: int | None):
             yield pd.DataFrame({"batch_id": [key[0]] * len(keys), "row_key": list(keys),
                                 "row_json": list(rows)})
             return
-        new = pd.concat(list(frames), ignore_index=True).drop_duplicates("row_key")
         keys, rows = state.get if state.exists else ([], [])
-        keys, rows = list(keys), list(rows)
-        fresh = new[~new["row_key"].isin(set(keys))]
-        state.update((keys + fresh["row_key"].tolist(), rows + fresh["row_json"].tolist()))
+        held = dict(zip(keys, rows))
+        # Frames arrive in Arrow-sized pieces; merging them one at a time keeps memory
+        # proportional to the batch's distinct rows, however many copies arrive.
+        for frame in frames:
+            for k, r in zip(frame["row_key"], frame["row_json"]):
+                held.setdefault(k, r)
+        state.update((list(held), list(held.values())))
         if idle_ms is not None:
             state.setTimeoutDuration(idle_ms)
         yield from ()
