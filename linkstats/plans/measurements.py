@@ -11,6 +11,7 @@ from linkstats.operators import iperf as IP
 from linkstats.operators import reports as R
 from linkstats.operators import speedtest as ST
 from linkstats.operators import transfers as TR
+from linkstats.session import has_checkpoint_dir, materialize
 from linkstats.sources import read_table
 
 
@@ -30,7 +31,12 @@ def collapse_speedtest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def batch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ST.batch_report(parse_speedtest(spark, tables_dir))
+    """Each run beside its batch's means. The runs are read twice (means, then the join
+    back), so with a checkpoint folder they are parsed once and checkpointed."""
+    runs = parse_speedtest(spark, tables_dir)
+    if has_checkpoint_dir(spark):
+        runs = materialize(runs)
+    return ST.batch_report(runs)
 
 
 def mixed_server_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
