@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from linkstats.schemas import MISSING_TOKENS
 
 # One CSV field: a double-quoted field (quotes doubled inside) or plain text up to a comma.
-_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# Possessive quantifiers keep the match iterative, so a field of any length is safe.
+_CSV_FIELD = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
 
 
 def ping_latency_ms(returncode, stdout) -> Column:
