@@ -40,10 +40,13 @@ def export_timeline(timeline_rows: DataFrame, out_dir: str,
     return path
 
 
-def export_file_summary(summary: DataFrame, out_dir: str, fmt: str = "csv") -> str:
-    """Write a per-file summary (sorted by file, then server) as CSV or Parquet."""
-    path = f"{out_dir.rstrip('/')}/file_summary.{fmt}"
-    writer = summary.orderBy("file", "server_name").write.mode("overwrite")
+def export_file_summary(summary: DataFrame, out_dir: str, fmt: str = "csv",
+                        now: datetime.datetime | None = None) -> str:
+    """Write a per-file summary (sorted by file, then server) as CSV or Parquet under
+    ``out_dir/file_summary_<time>.<fmt>``; an existing export is never replaced."""
+    stamp = (now or datetime.datetime.now(datetime.timezone.utc)).strftime("%Y-%m-%d_%H-%M-%S")
+    path = f"{out_dir.rstrip('/')}/file_summary_{stamp}.{fmt}"
+    writer = summary.orderBy("file", "server_name").write.mode("errorifexists")
     if fmt == "csv":
         writer.option("header", "true").csv(path)
     else:
