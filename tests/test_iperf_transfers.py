@@ -20,6 +20,7 @@ def test_matches_sql(spark, sf001, job, sql):
 
 
 def test_pairing_golden_case(spark):
+    # Legs made up for the test: run 1 pairs, run 2 has a failed download leg.
     legs = spark.createDataFrame(
         [("b", 1, "h", True, None, 1709427600, 10, 1.0, 94126000.0),
          ("b", 1, "h", False, None, 1709427610, 8, 1.0, 1015000.0),

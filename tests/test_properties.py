@@ -32,6 +32,7 @@ sessions = st.dictionaries(st.integers(1, 400), st.one_of(st.none(), st.integers
 @settings(max_examples=8, deadline=None)
 @given(samples=sessions, chunk=st.sampled_from([1, 3, 16, 1 << 16]), seed=st.integers(0, 1000))
 def test_scan_matches_model(spark, samples, chunk, seed):
+    # Captures generated for the test from the random session.
     rows = []
     for seq, lat in samples.items():
         ts = T0 + datetime.timedelta(seconds=seq)
