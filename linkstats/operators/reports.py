@@ -39,24 +39,32 @@ def timeline(speedtest: DataFrame, iperf: DataFrame) -> DataFrame:
     return timeline_rows(speedtest, iperf).orderBy("file", "source")
 
 
-def timeline_rows(speedtest: DataFrame, iperf: DataFrame) -> DataFrame:
+def timeline_rows(speedtest: DataFrame, iperf: DataFrame, by_window: bool = False) -> DataFrame:
     """Per source and second: mean throughput, latency and jitter, and one server name.
 
     ``speedtest`` and ``iperf`` carry at least batch_id, ts, server_name and
     the metrics (stored rows or freshly collapsed batches). Rows without a
     time are left out. The two sources never merge; batches and servers
-    within one second do.
+    within one second do. With ``by_window`` the second is a 1-second
+    event-time window on ``ts`` (the same grouping), which lets a streaming
+    query with a watermark drop the state of closed seconds.
     """
-    st = (speedtest.filter(F.col("ts").isNotNull())
-          .groupBy(F.lit("speedtest").alias("source"), second_label("ts").alias("file"))
-          .agg(*[mean_of_present(m).alias(m) for m in ["download_mbps", "upload_mbps"]],
-               _latest_named().alias("server_name"),
-               *[mean_of_present(m).alias(m) for m in ["download_jitter", "latency", "upload_jitter"]]))
+    def per_second(df, source, metrics):
+        df = df.filter(F.col("ts").isNotNull())
+        if by_window:
+            grouped = df.groupBy(F.lit(source).alias("source"), F.window("ts", "1 second").alias("w"))
+        else:
+            grouped = df.groupBy(F.lit(source).alias("source"), second_label("ts").alias("file"))
+        out = grouped.agg(*[mean_of_present(m).alias(m) for m in metrics],
+                          _latest_named().alias("server_name"))
+        if by_window:
+            out = out.withColumn("file", second_label(F.col("w.start"))).drop("w")
+        return out
+
     none = F.lit(None).cast("double")
-    ip = (iperf.filter(F.col("ts").isNotNull())
-          .groupBy(F.lit("iperf").alias("source"), second_label("ts").alias("file"))
-          .agg(*[mean_of_present(m).alias(m) for m in ["download_mbps", "upload_mbps"]],
-               _latest_named().alias("server_name"))
+    st = per_second(speedtest, "speedtest", ["download_mbps", "upload_mbps", "download_jitter",
+                                             "latency", "upload_jitter"])
+    ip = (per_second(iperf, "iperf", ["download_mbps", "upload_mbps"])
           .select("*", none.alias("download_jitter"), none.alias("latency"),
                   none.alias("upload_jitter")))
     return st.unionByName(ip).select(*TIMELINE_COLUMNS)

@@ -12,19 +12,30 @@ from pyspark.sql import functions as F
 from linkstats.operators import reports as R
 
 
-def timeline_updates(speedtest: DataFrame, iperf: DataFrame) -> DataFrame:
-    """Streaming timeline aggregation (no ordering; use output mode ``update``)."""
-    return R.timeline_rows(speedtest, iperf)
+def timeline_updates(speedtest: DataFrame, iperf: DataFrame,
+                     watermark: str | None = None) -> DataFrame:
+    """Streaming timeline aggregation (no ordering; use output mode ``update``).
+
+    Without ``watermark`` every second keeps its state, so the result stays
+    exact however late a stored row arrives. With a watermark such as
+    ``"2 hours"``, seconds older than the watermark are closed and their state
+    dropped; rows arriving later than that no longer change the timeline.
+    """
+    if watermark is None:
+        return R.timeline_rows(speedtest, iperf)
+    return R.timeline_rows(speedtest.withWatermark("ts", watermark),
+                           iperf.withWatermark("ts", watermark), by_window=True)
 
 
 def start_timeline(speedtest: DataFrame, iperf: DataFrame, output_path: str,
-                   checkpoint_path: str, trigger: dict | None = None):
+                   checkpoint_path: str, trigger: dict | None = None,
+                   watermark: str | None = None):
     """Start the timeline stream; changed rows are appended to ``output_path`` with ``epoch``."""
     def write(batch_df, epoch_id):
         (batch_df.withColumn("epoch", F.lit(epoch_id).cast("long"))
          .write.mode("append").parquet(output_path))
 
-    return (timeline_updates(speedtest, iperf).writeStream.outputMode("update")
+    return (timeline_updates(speedtest, iperf, watermark).writeStream.outputMode("update")
             .foreachBatch(write).option("checkpointLocation", checkpoint_path)
             .trigger(**(trigger or {"processingTime": "60 seconds"})).start())
 

@@ -6,6 +6,8 @@ All inputs here are made up for the tests.
 import datetime
 import json
 
+import pytest
+
 
 from linkstats.operators import iperf as IP
 from linkstats.operators import ping as P
@@ -76,7 +78,8 @@ def _store_row(batch_id, second, server, dl):
             float("nan"), "u", T0, ts.date())
 
 
-def test_timeline_stream_equals_batch(spark, scratch):
+@pytest.mark.parametrize("watermark", [None, "1 hour"])
+def test_timeline_stream_equals_batch(spark, scratch, watermark):
     st_rows = [[_store_row("s1", 0, "A", 100.0), _store_row("s2", 0, None, 50.0)],
                [_store_row("s3", 0, "B", 30.0), _store_row("s1", 0, "A", 100.0)],
                [_store_row("s4", 5, None, 80.0)]]
@@ -88,7 +91,7 @@ def test_timeline_stream_equals_batch(spark, scratch):
         _land(spark, part, SPEEDTEST_STORE, st_land)
         STL.start_timeline(_stream(spark, SPEEDTEST_STORE, st_land),
                            _stream(spark, IPERF_STORE, ip_land), out, f"{scratch}/c",
-                           once).awaitTermination()
+                           once, watermark).awaitTermination()
     got = STL.current_timeline(spark.read.parquet(out))
     want = R.timeline(spark.createDataFrame([r for p in st_rows for r in p], SPEEDTEST_STORE),
                       spark.createDataFrame([ip_row], IPERF_STORE))
