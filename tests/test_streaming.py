@@ -8,7 +8,6 @@ import json
 
 import pytest
 
-
 from linkstats.operators import iperf as IP
 from linkstats.operators import ping as P
 from linkstats.operators import reports as R
