@@ -60,8 +60,8 @@ def ingest_speedtest(spark: SparkSession, tables_dir: str, store_path: str | Non
     """Ingest ``speedtest_docs`` of a table folder into its speed-test store."""
     store_path = store_path or table_path(tables_dir, "speedtest_store")
     quarantine_path = quarantine_path or table_path(tables_dir, "speedtest_quarantine")
-    return ingest_speedtest_docs(spark, read_table(spark, tables_dir, "speedtest_docs", spread=True),
-                                 store_path, quarantine_path)
+    docs = read_table(spark, tables_dir, "speedtest_docs", spread=True, spread_by=["batch_id"])
+    return ingest_speedtest_docs(spark, docs, store_path, quarantine_path)
 
 
 def ingest_iperf(spark: SparkSession, tables_dir: str, store_path: str | None = None,

@@ -15,14 +15,19 @@ from linkstats.session import has_checkpoint_dir, materialize
 from linkstats.sources import read_table
 
 
+def _docs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    # Small inputs are spread by batch_id, the key of every later grouping.
+    return read_table(spark, tables_dir, "speedtest_docs", spread=True, spread_by=["batch_id"])
+
+
 def parse_speedtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed run rows of the accepted speed-test documents."""
-    return ST.accepted_runs(read_table(spark, tables_dir, "speedtest_docs", spread=True))
+    return ST.accepted_runs(_docs(spark, tables_dir))
 
 
 def speedtest_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Speed-test documents that cannot become runs, with the reason."""
-    return ST.rejected_documents(read_table(spark, tables_dir, "speedtest_docs", spread=True))
+    return ST.rejected_documents(_docs(spark, tables_dir))
 
 
 def collapse_speedtest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,20 +15,21 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False,
+               spread_by: list[str] | None = None) -> DataFrame:
     """Read one measurement table from a table folder.
 
-    With ``spread``, a scan that yields fewer splits than the cluster has
-    cores is spread evenly over the cores first (see ``spread_narrow``).
+    With ``spread``, a scan that yields too few splits is spread over the
+    cores first (see ``spread_narrow``), by ``spread_by`` when given.
     """
     df = read_path(spark, table_path(tables_dir, name), name)
-    return spread_narrow(df) if spread else df
+    return spread_narrow(df, spread_by) if spread else df
 
 
 SPREAD_BELOW_SPLITS = 64
 
 
-def spread_narrow(df: DataFrame) -> DataFrame:
+def spread_narrow(df: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Spread a small scan with too few splits over the cores before CPU-heavy parsing.
 
     Parquet splits at row-group boundaries, so a small table written as one
@@ -36,11 +37,15 @@ def spread_narrow(df: DataFrame) -> DataFrame:
     with fewer than ``SPREAD_BELOW_SPLITS`` splits (and fewer than the cores)
     are spread; larger inputs already run wide, and shuffling their raw text
     would cost more than it saves, so they are returned unchanged.
+
+    Spreading ``by`` the key of the job's later grouping lets that grouping
+    reuse this one shuffle instead of adding its own.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     splits = df.rdd.getNumPartitions()
     if splits < min(target, SPREAD_BELOW_SPLITS):
-        return df.repartition(min(target, SPREAD_BELOW_SPLITS * 4))
+        n = min(target, SPREAD_BELOW_SPLITS * 4)
+        return df.repartition(n, *by) if by else df.repartition(n)
     return df
 
 
