@@ -24,9 +24,12 @@ def duck(sql: str, tables_dir: str) -> pd.DataFrame:
 def _norm_value(v):
     if v is None or v is pd.NaT:
         return None
+    if isinstance(v, int) and not isinstance(v, bool):
+        v = float(v)
     if isinstance(v, float):
+        # pandas turns nulls of numeric columns into NaN on both sides, so NaN reads as null.
         if math.isnan(v):
-            return "NaN"
+            return None
         return round(v + 1e-9, 6)
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:

@@ -46,3 +46,9 @@ def sf0001(data_root):
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="linkstats-test-")
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def sql_tables(request, data_root):
+    """Table folders the SQL cross-checks run on: a regular scale and the odd tables."""
+    return os.path.join(data_root, request.param)

@@ -21,8 +21,8 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_report_matches_sql(spark, sf001, job, sql):
-    assert_same(job(spark, sf001), sql, sf001)
+def test_report_matches_sql(spark, sql_tables, job, sql):
+    assert_same(job(spark, sql_tables), sql, sql_tables)
 
 
 def test_unbounded_latest_numbers_every_row(spark, sf001):
