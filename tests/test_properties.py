@@ -3,6 +3,8 @@
 import datetime
 import random
 
+import numpy as np
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -47,3 +49,40 @@ def test_scan_matches_model(spark, samples, chunk, seed):
     got = {r.seq: (r.jitter, round(r.packet_loss, 9), r.step) for r in P.session_scan(df, chunk).collect()}
     want = {k: (j, round(l, 9), s) for k, (j, l, s) in _model(samples).items()}
     assert got == want
+
+
+legs_strategy = st.lists(
+    st.tuples(st.sampled_from(["b1", "b2"]), st.integers(1, 3), st.booleans(),
+              st.sampled_from([None, "", "refused"]), st.integers(1, 10**9)),
+    min_size=1, max_size=16, unique_by=lambda t: (t[0], t[1], t[2]))
+
+
+@settings(max_examples=6, deadline=None)
+@given(legs=legs_strategy, seed=st.integers(0, 1000))
+def test_pairing_and_rejects_match_model(spark, legs, seed):
+    from linkstats.operators import iperf as IP
+
+    # Legs generated for the test; some repeated in full.
+    rows = [(b, r, "h", rev, err, 1700000000 + r * 20 + (0 if rev else 10), 10,
+             None if err else float(bps), None if err else float(bps)) for b, r, rev, err, bps in legs]
+    rng = random.Random(seed)
+    rows += rng.sample(rows, k=min(2, len(rows)))
+    df = spark.createDataFrame(rows, "batch_id string, run_no long, server_name string, "
+                               "reverse boolean, error string, timesecs long, num_streams int, "
+                               "sent_bps double, received_bps double")
+    ok = {(b, r, rev): bps for b, r, rev, err, bps in legs if not err}
+    runs = {(b, r) for b, r, *_ in legs}
+    paired = {k for k in runs if (k[0], k[1], True) in ok and (k[0], k[1], False) in ok}
+    got = {(x.batch_id, x.run_no): (x.download_mbps, x.upload_mbps) for x in IP.pair_legs(df).collect()}
+    assert set(got) == paired
+    for b, r in paired:
+        assert got[(b, r)][0] == float(np.rint(ok[(b, r, True)] / 1e6 * 100) / 100)
+    rejects = {(x.batch_id, x.run_no): (x.reason, x.error, x.legs) for x in IP.unpaired_runs(df).collect()}
+    want = {}
+    for b, r in runs - paired:
+        mine = [(rev, err) for bb, rr, rev, err, _ in legs if (bb, rr) == (b, r)]
+        failed = {rev: err for rev, err in mine if err}
+        reason = "leg_error" if failed else "missing_leg"
+        error = failed.get(True, failed.get(False)) if failed else None
+        want[(b, r)] = (reason, error, len({rev for rev, _ in mine}))
+    assert rejects == want
