@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from linkstats.schemas import MISSING_TOKENS
 
-# One CSV field: a double-quoted field (quotes doubled inside) or plain text up to a comma.
-# Possessive quantifiers keep the match iterative, so a field of any length is safe.
-_CSV_FIELD = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+# One CSV field after its comma: a double-quoted field (quotes doubled inside) or plain
+# text up to the next comma. The line is matched with a comma put in front, so every match
+# consumes its comma and none is empty (an empty match would make the matcher skip a
+# character). Possessive quantifiers keep the match iterative for fields of any length.
+_CSV_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 
 def ping_latency_ms(returncode, stdout) -> Column:
@@ -31,7 +33,7 @@ def csv_fields(line) -> Column:
     An empty field is the empty string; quoted fields are unquoted.
     """
     line = F.col(line) if isinstance(line, str) else line
-    raw = F.regexp_extract_all(line, F.lit(_CSV_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
     return F.transform(
         raw,
         lambda x: F.when(

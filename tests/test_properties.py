@@ -86,3 +86,21 @@ def test_pairing_and_rejects_match_model(spark, legs, seed):
         error = failed.get(True, failed.get(False)) if failed else None
         want[(b, r)] = (reason, error, len({rev for rev, _ in mine}))
     assert rejects == want
+
+
+@settings(max_examples=10, deadline=None)
+@given(fields=st.lists(st.text(alphabet='ab ,"x', max_size=6), min_size=1, max_size=6))
+def test_csv_fields_round_trip(spark, fields):
+    import csv
+    import io
+
+    from pyspark.sql import functions as F
+
+    from linkstats.functions import csv_fields
+    buf = io.StringIO()
+    csv.writer(buf, lineterminator="").writerow(fields)
+    line = buf.getvalue()
+    if fields == [""]:
+        return  # one empty field is written as an empty line, which holds no data
+    got = spark.createDataFrame([(line,)], "l string").select(csv_fields(F.col("l")).alias("f")).first().f
+    assert got == fields, line
