@@ -23,12 +23,21 @@ def _get(d, path):
 
 
 def _num(v):
+    """A JSON value as a number; null, text that is not a number, and NaN give None."""
     if v is None or isinstance(v, bool):
         return None
-    v = float(v)
+    try:
+        v = float(v)
+    except (TypeError, ValueError):
+        return None
     return None if math.isnan(v) else v
 
 
+def _mbps(v):
+    v = _num(v)
+    return None if v is None else v / 125000
+
+
 def _instant(text):
     if not isinstance(text, str):
         return None
@@ -63,8 +72,8 @@ def parse(payload):
         "server_name": vals[("server", "name")],
         "location": vals[("server", "location")],
         "client_ip": vals[("interface", "externalIp")],
-        "download_mbps": _num(vals[("download", "bandwidth")]) / 125000,
-        "upload_mbps": _num(vals[("upload", "bandwidth")]) / 125000,
+        "download_mbps": _mbps(vals[("download", "bandwidth")]),
+        "upload_mbps": _mbps(vals[("upload", "bandwidth")]),
         "latency": _num(vals[("ping", "latency")]),
         "idle_jitter": _num(vals[("ping", "jitter")]),
         "download_jitter": _num(vals[("download", "latency", "jitter")]),

@@ -104,3 +104,49 @@ def test_csv_fields_round_trip(spark, fields):
         return  # one empty field is written as an empty line, which holds no data
     got = spark.createDataFrame([(line,)], "l string").select(csv_fields(F.col("l")).alias("f")).first().f
     assert got == fields, line
+
+
+_BASE_DOC = {
+    "timestamp": "2026-03-01T00:54:41Z",
+    "ping": {"jitter": 0.5, "latency": 9.0},
+    "download": {"bandwidth": 32881821, "latency": {"iqm": 19.0, "jitter": 5.7}},
+    "upload": {"bandwidth": 9844116, "latency": {"jitter": 2.1}},
+    "interface": {"externalIp": "198.51.100.53"},
+    "server": {"id": 23673, "name": " Quokka Link", "location": "Marrow Point"},
+    "result": {"url": "https://results.example.invalid/r/1"},
+}
+_PATHS = [("timestamp",), ("ping",), ("ping", "latency"), ("ping", "jitter"), ("download",),
+          ("download", "bandwidth"), ("download", "latency"), ("download", "latency", "jitter"),
+          ("upload", "bandwidth"), ("upload", "latency", "jitter"), ("interface", "externalIp"),
+          ("server",), ("server", "id"), ("server", "name"), ("result", "url")]
+_CHANGES = ["delete", "null", "nan", "text"]
+
+
+@settings(max_examples=8, deadline=None)
+@given(changes=st.lists(st.tuples(st.sampled_from(_PATHS), st.sampled_from(_CHANGES)), max_size=3))
+def test_document_acceptance_matches_rules(spark, changes):
+    import copy
+    import json
+
+    from linkstats.operators import speedtest as ST
+    from tests.rules_speedtest import parse
+    # Documents made up for the test: a valid result with random keys removed or retyped.
+    doc = copy.deepcopy(_BASE_DOC)
+    for path, change in changes:
+        parent = doc
+        for k in path[:-1]:
+            parent = parent.get(k) if isinstance(parent, dict) else None
+        if not isinstance(parent, dict) or path[-1] not in parent:
+            continue
+        if change == "delete":
+            del parent[path[-1]]
+        else:
+            parent[path[-1]] = {"null": None, "nan": float("nan"), "text": "x"}[change]
+    payload = json.dumps(doc)
+    docs = spark.createDataFrame([("b", 1, payload)], "batch_id string, run_no long, payload string")
+    row = ST.distinct_parsed(docs).first()
+    reason, run = parse(payload)
+    assert row.reason == reason, payload
+    if run is not None:
+        for col in ["server_name", "client_ip", "latency", "download_jitter"]:
+            assert row[col] == run[col] or (row[col] is None and run[col] is None), (col, payload)
