@@ -70,8 +70,10 @@ def unpaired_runs(legs: DataFrame) -> DataFrame:
         .cast("long").alias("legs"))
     return (runs.filter((F.col("ok_down") == 0) | (F.col("ok_up") == 0))
             .select(*RUN_KEY,
-                    F.when(F.col("n_failed") > 0, "leg_error").otherwise("missing_leg").alias("reason"),
-                    F.when(F.col("n_failed") > 0, F.coalesce("down_error", "up_error")).alias("error"),
+                    F.when(F.col("n_failed") > 0, "leg_error").otherwise("missing_leg")
+                    .alias("reason"),
+                    F.when(F.col("n_failed") > 0, F.coalesce("down_error", "up_error"))
+                    .alias("error"),
                     "legs"))
 
 

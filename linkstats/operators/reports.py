@@ -52,7 +52,8 @@ def timeline_rows(speedtest: DataFrame, iperf: DataFrame, by_window: bool = Fals
     def per_second(df, source, metrics):
         df = df.filter(F.col("ts").isNotNull())
         if by_window:
-            grouped = df.groupBy(F.lit(source).alias("source"), F.window("ts", "1 second").alias("w"))
+            grouped = df.groupBy(F.lit(source).alias("source"),
+                                 F.window("ts", "1 second").alias("w"))
         else:
             grouped = df.groupBy(F.lit(source).alias("source"), second_label("ts").alias("file"))
         out = grouped.agg(*[mean_of_present(m).alias(m) for m in metrics],
@@ -72,7 +73,8 @@ def timeline_rows(speedtest: DataFrame, iperf: DataFrame, by_window: bool = Fals
 
 def speedtest_by_server(store: DataFrame) -> DataFrame:
     """Mean of the six speed-test metrics per exact server name; null is its own group."""
-    return store.groupBy("server_name").agg(*[mean_of_present(m).alias(m) for m in SPEEDTEST_METRICS])
+    means = [mean_of_present(m).alias(m) for m in SPEEDTEST_METRICS]
+    return store.groupBy("server_name").agg(*means)
 
 
 def iperf_by_server(store: DataFrame) -> DataFrame:
@@ -159,7 +161,8 @@ def daily_server_trend(store: DataFrame) -> DataFrame:
     return (store.filter(F.col("ts").isNotNull())
             .groupBy(utc_day("ts").alias("day"), "server_name")
             .agg(F.count(F.lit(1)).alias("batches"),
-                 *[mean_of_present(m).alias(m) for m in ["download_mbps", "upload_mbps", "latency"]]))
+                 *[mean_of_present(m).alias(m)
+                   for m in ["download_mbps", "upload_mbps", "latency"]]))
 
 
 def top_servers_by_download(store: DataFrame, n: int = 10) -> DataFrame:

@@ -169,7 +169,8 @@ def mixed_server_batches(runs: DataFrame) -> DataFrame:
         F.min_by("server_id", F.col("run_no")).alias("first_server_id"),
         F.count_distinct("server_id").alias("servers"),
         F.count(F.lit(1)).alias("runs"))
-    return agg.filter(F.col("servers") >= 2).select("batch_id", "first_server_id", "servers", "runs")
+    return (agg.filter(F.col("servers") >= 2)
+            .select("batch_id", "first_server_id", "servers", "runs"))
 
 
 def distinct_clients_per_server(runs: DataFrame, rsd: float = 0.01) -> DataFrame:

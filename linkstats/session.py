@@ -24,7 +24,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def has_checkpoint_dir(spark: SparkSession) -> bool:
     """True when the session names a shared checkpoint folder."""
-    return bool(spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None))
+    return bool(spark.sparkContext.getCheckpointDir()
+                or spark.conf.get("spark.checkpoint.dir", None))
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
