@@ -27,6 +27,8 @@ from linkstats.llm.tables import read_corpus
 WINDOW, GRAM, SHALLOW = 50, 20, 16
 #: Bytes of text in one group of documents.
 GROUP_BYTES = 12_000_000
+#: Parts in which a group's suffixes are sorted, one after the other.
+PARTS = 8
 #: Bytes whose anchors are found at once.
 BLOCK = 1_500_000
 PLACE = np.uint64(26)
@@ -99,6 +101,11 @@ def _long_text(data: np.ndarray, begin: int, end: int) -> tuple[np.ndarray, ...]
     return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
+def _ranges(begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """All numbers from each ``begin`` on, as many as its ``size``."""
+    return np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())
+
+
 def _packed(key: str, keys: np.ndarray, columns: dict[str, np.ndarray]) -> pa.Table:
     """One row per distinct key, with the packed values of each column."""
     order = np.argsort(keys, kind="stable")
@@ -110,9 +117,22 @@ def _packed(key: str, keys: np.ndarray, columns: dict[str, np.ndarray]) -> pa.Ta
     return pa.table({key: pa.array(keys[first], pa.int32()), **{n: pa.array(v, pa.binary()) for n, v in rows.items()}})
 
 
+def _words(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place on, as a number that sorts like them."""
+    return np.ndarray((max(0, len(data) - 7),), ">u8", data, strides=(1,))
+
+
+def _first_letters(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """A part from 0 to ``PARTS`` - 1 for each suffix, by a hash of its first eight bytes."""
+    return (mix(_words(data)[at].astype(np.uint64)) % np.uint64(PARTS)).astype(np.uint8)
+
+
 def equal_windows(data: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """A number per suffix in ``at``, equal for those whose first ``WINDOW`` bytes are equal."""
-    words = np.ndarray((len(data) - 7,), ">u8", data.tobytes(), strides=(1,))
+    """A number per suffix in ``at``, equal for those whose first ``WINDOW`` bytes are equal.
+
+    Numbers are below the count of suffixes.
+    """
+    words = _words(data)
     leaf = np.empty(len(at), np.int64)
     pending = np.lexsort((words[at + 8], words[at]))
     one, two = words[at[pending]], words[at[pending] + 8]
@@ -130,6 +150,7 @@ def equal_windows(data: np.ndarray, at: np.ndarray) -> np.ndarray:
             other = word != words[head + depth]
             differs[other], edge[other] = depth, word[other]
         same = differs == 0
+        # Every group has at least its head here, so numbers stay below the suffixes' count.
         leaf[pending[same]] = group[same] + used
         used += int(new.sum())
         rest = ~same
@@ -189,24 +210,30 @@ def mark_repeats(docs: DataFrame) -> DataFrame:
         text, start, count, bucket = text[pick], start[pick], count[pick], bucket[pick]
         order = np.argsort(bucket, kind="stable")
         text, start, count, bucket = text[order], start[order], count[order], bucket[order]
-        size = count + WINDOW - 1
-        at = np.repeat(bounds[text] + start - np.cumsum(size) + size, size) + np.arange(size.sum())
         pieces = _packed("bucket", bucket, {"docs": ids[text], "starts": start, "counts": count.astype(np.uint8)})
-        chars = _packed("bucket", np.repeat(bucket, size), {"bytes": data[at] if len(at) else data[:0]})
-        return pieces.append_column("bytes", chars["bytes"])
+        begin, size = bounds[text] + start, count + WINDOW - 1
+        first = np.searchsorted(bucket, pieces["bucket"].to_numpy())
+        chars = [data[_ranges(begin[i:j], size[i:j])].tobytes() for i, j in zip(first, np.r_[first[1:], len(bucket)], strict=True)]
+        return pieces.append_column("bytes", pa.array(chars, pa.binary()))
 
     def repeated_windows(rows: pa.Table) -> pa.Table:
         """Windows that also start in an earlier document, as first window and count of a run."""
         ids, start = _numbers(rows["docs"], np.int64), _numbers(rows["starts"], np.int64)
         count, data = _numbers(rows["counts"], np.uint8).astype(np.int64), _numbers(rows["bytes"], np.uint8)
-        piece = np.repeat(np.arange(len(ids)), count)
-        shift = np.arange(len(piece)) - np.repeat(np.cumsum(count) - count, count)
         size = count + WINDOW - 1
-        leaf = equal_windows(data, (np.cumsum(size) - size)[piece] + shift)
-        earliest = np.full(len(leaf) + 1, np.iinfo(np.int64).max)
-        np.minimum.at(earliest, leaf_numbers := np.unique(leaf, return_inverse=True)[1], ids[piece])
-        gone = earliest[leaf_numbers] < ids[piece]
-        piece, window = piece[gone], (start[piece] + shift)[gone]
+        piece = np.repeat(np.arange(len(ids), dtype=np.int32), count)
+        at = _ranges(np.cumsum(size) - size, count)
+        gone = np.zeros(len(at), bool)
+        # Equal windows begin alike, so they can be sorted in parts by what they begin with.
+        part = _first_letters(data, at)
+        for own in range(PARTS):
+            some = np.flatnonzero(part == own)
+            leaf, doc = equal_windows(data, at[some]), ids[piece[some]]
+            earliest = np.full(len(some), np.iinfo(np.int64).max)
+            np.minimum.at(earliest, leaf, doc)
+            gone[some] = earliest[leaf] < doc
+        window = start[piece] + at - (np.cumsum(size) - size)[piece]
+        piece, window = piece[gone], window[gone]
         new = np.r_[True, (piece[1:] != piece[:-1]) | (window[1:] != window[:-1] + 1)] if len(piece) else np.zeros(0, bool)
         first = np.flatnonzero(new)
         docs_gone = ids[piece[first]]
