@@ -10,15 +10,12 @@ then compared in full and merged into spans. All steps are DataFrame operations.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkstats.llm.tables import read_corpus
-from linkstats.session import materialize
+from linkstats.llm.tables import broadcast_if_small, read_corpus
 
 WINDOW, GRAM = 10, 4
 #: ASCII letters, ASCII digits and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Benchmark tables of at most this many rows are sent to every executor.
-BROADCAST_ROWS = 1_000_000
 
 
 def words_of(text: Column) -> Column:
@@ -55,12 +52,6 @@ def fingerprints(words: Column) -> Column:
 PRINTS = {"window": fingerprints, "gram": gram_hashes, "word": word_hashes}
 
 
-def _small(df: DataFrame) -> DataFrame:
-    """``df`` computed once, and marked for broadcast only if its counted rows are few."""
-    df = materialize(df)
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     """Distinct windows of the benchmark: ``gram`` (its words), ``length``, ``kind``,
     ``print`` to look for and ``items``, the ids of the items that hold it.
@@ -84,19 +75,19 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
 
 def contaminated_texts(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Leaks by text: ``key`` (the text's MD5), ``n_hit`` and ``items``; clean texts have no row."""
-    windows = _small(benchmark_windows(benchmark))
+    windows = broadcast_if_small(benchmark_windows(benchmark))
     kinds = sorted(r["kind"] for r in windows.select("kind").distinct().collect())
     keyed = docs.where("text is not null").select(F.md5(F.col("text").cast("binary")).alias("key"), "text")
     found = None
     for kind in kinds:
-        looked_for = _small(windows.where(F.col("kind") == kind).groupBy("print", "length").agg(F.lit(1).alias("one")))
+        looked_for = broadcast_if_small(windows.where(F.col("kind") == kind).groupBy("print", "length").agg(F.lit(1).alias("one")))
         hits = (keyed.select("key", F.posexplode(PRINTS[kind](words_of(F.col("text")))).alias("start", "print"))
                 .join(looked_for, "print").select("key", "start", "length"))
         found = hits if found is None else found.union(hits)
     if found is None:
         return keyed.limit(0).select("key", F.lit(0).alias("n_hit"), F.array().cast("array<string>").alias("items"))
     # Copies of a text share its key and are looked at once.
-    suspects = _small(found.groupBy("key").agg(F.collect_set(F.struct("start", "length")).alias("spots")))
+    suspects = broadcast_if_small(found.groupBy("key").agg(F.collect_set(F.struct("start", "length")).alias("spots")))
     texts = (keyed.join(suspects, "key").groupBy("key")
              .agg(F.first("text").alias("text"), F.first("spots").alias("spots")))
     spots = (texts.select("key", words_of(F.translate("text", UPPER, LOWER)).alias("words"), "spots")
@@ -122,7 +113,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     id counts for hits but is not listed. Repeated rows get equal results; an empty
     benchmark leaves all documents clean. Other columns are left out.
     """
-    leaks = _small(contaminated_texts(docs, benchmark))
+    leaks = broadcast_if_small(contaminated_texts(docs, benchmark))
     counted = docs.select("doc_id", F.md5(F.col("text").cast("binary")).alias("key"),
                           F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long").alias("n_words"))
     return counted.join(leaks, "key", "left").select(
@@ -141,5 +132,5 @@ def contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def without_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """``docs`` without the documents that hold a window of the benchmark."""
-    leaks = _small(contaminated_texts(docs, read_corpus(spark, tables_dir, "benchmark")).select("key"))
+    leaks = broadcast_if_small(contaminated_texts(docs, read_corpus(spark, tables_dir, "benchmark")).select("key"))
     return docs.join(leaks, F.md5(docs["text"].cast("binary")) == leaks["key"], "left_anti")

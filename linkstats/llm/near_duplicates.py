@@ -7,7 +7,7 @@ coordinate is kept, so two signatures agree in a coordinate with a probability e
 the weighted Jaccard similarity of their sets.
 
 Documents that agree in a whole band of coordinates are compared with the band's leader by
-their exact similarity. Those too far from it elect a new leader among themselves, until
+their exact similarity. Those too far from it elect new leaders among themselves, until
 none are left. Linked documents form a class. Documents with equal signatures are folded
 first, so a large group of copies costs no more than one document.
 """
@@ -18,12 +18,12 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructType
 
 from linkstats.llm.components import connected_components
-from linkstats.llm.tables import read_corpus
+from linkstats.llm.tables import broadcast_if_small, read_corpus
 from linkstats.session import materialize
 
 WORDS = 5
@@ -33,6 +33,8 @@ BANDS, ROWS = 20, 6
 COORDINATES = BANDS * ROWS
 #: Expected darts per set; a coordinate stays empty with probability exp(-7).
 DARTS = 7 * COORDINATES
+#: Leaders that a band elects at once after the first round.
+LATER_LEADERS = 32
 WORD = re.compile(r"\w+")
 #: Words whose darts are thrown at once.
 BLOCK_WORDS = 1_000_000
@@ -156,22 +158,31 @@ def near_duplicate_links(signed: DataFrame, docs: DataFrame, threshold: float) -
     """
     rows = signed.select("doc", F.posexplode("bands").alias("band", "bucket"))
     waiting = rows
-    texts = docs.select(F.col("doc_id").alias("doc"), "text")
+    # Only documents that share a band with another are ever compared.
+    shared = rows.groupBy("band", "bucket").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    compared = broadcast_if_small(rows.join(shared, ["band", "bucket"]).select("doc").distinct())
+    texts = materialize(docs.select(F.col("doc_id").alias("doc"), "text").join(compared, "doc").dropDuplicates(["doc"]))
     links = None
+    leading = 1
+    place = F.row_number().over(Window.partitionBy("band", "bucket").orderBy("doc"))
     while True:
-        leaders = (waiting.groupBy("band", "bucket").agg(F.min("doc").alias("leader"), F.count("*").alias("n"))
-                   .where("n > 1").drop("n"))
-        led = materialize(waiting.join(leaders, ["band", "bucket"]).where("doc <> leader"))
+        leaders = (waiting.withColumn("place", place).where(F.col("place") <= leading)
+                   .select("band", "bucket", F.col("doc").alias("leader")))
+        led = materialize(waiting.join(leaders, ["band", "bucket"]).where("leader < doc"))
         if led.isEmpty():
             return links if links is not None else led.select(F.col("doc").alias("member"), "leader")
-        pairs = led.select("doc", "leader").distinct()
-        sides = pairs.join(texts, "doc").join(
-            texts.select(F.col("doc").alias("leader"), F.col("text").alias("other")), "leader")
-        judged = materialize(sides.select("doc", "leader", similarity("text", "other").alias("s"))
-                             .groupBy("doc", "leader").agg(F.max("s").alias("s")))
+        pairs = broadcast_if_small(led.select("doc", "leader").distinct())
+        others = (texts.select(F.col("doc").alias("leader"), F.col("text").alias("other"))
+                  .join(broadcast_if_small(pairs.select("leader").distinct()), "leader"))
+        sides = texts.join(pairs, "doc").join(others, "leader")
+        judged = materialize(sides.select("doc", "leader", similarity("text", "other").alias("s")))
         found = judged.where(F.col("s") >= threshold).select(F.col("doc").alias("member"), "leader")
         links = found if links is None else links.union(found)
-        waiting = led.join(judged.where(F.col("s") < threshold), ["doc", "leader"], "left_semi").drop("leader")
+        # Who had a full set of leaders before it and is like none of them waits for new ones.
+        waiting = (led.join(judged, ["doc", "leader"]).groupBy("band", "bucket", "doc")
+                   .agg(F.max("s").alias("s"), F.count("*").alias("n"))
+                   .where((F.col("s") < threshold) & (F.col("n") >= leading)).select("band", "bucket", "doc"))
+        leading = LATER_LEADERS
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:

@@ -3,6 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkstats.session import materialize
+
+#: Tables of at most this many narrow rows are sent to every executor.
+BROADCAST_ROWS = 1_000_000
+
 
 def read_corpus(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The table ``<tables_dir>/<name>.parquet`` with whatever columns it has."""
@@ -29,3 +34,9 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, folds: int, f
               .orderBy(F.xxhash64("_id"), "_id").limit(limit))
     texts = docs.select(F.col("doc_id").alias("_id"), F.coalesce("text", F.lit("")).alias("text"))
     return texts.join(F.broadcast(chosen), "_id").select("text", "y")
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """``df`` computed once, and marked for broadcast only if its counted rows are few."""
+    df = materialize(df)
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
