@@ -12,6 +12,15 @@ from linkstats.schemas import MISSING_TOKENS
 _CSV_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 
+# A decimal number. Spark's cast also takes "12f", "5d", "0x1p3" and "nan".
+_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
+def decimal_number(text) -> Column:
+    """The text as a double; null unless it is a decimal number."""
+    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+
+
 def ping_latency_ms(returncode, stdout) -> Column:
     """Round-trip time of a single-echo ping, in milliseconds.
 
@@ -23,7 +32,7 @@ def ping_latency_ms(returncode, stdout) -> Column:
     stdout = F.col(stdout) if isinstance(stdout, str) else stdout
     second_line = F.get(F.split(stdout, "\n"), 1)
     after = F.regexp_extract(second_line, r"time=([^ \r]*)", 1)
-    value = F.when(second_line.contains("time="), after.try_cast("double"))
+    value = F.when(second_line.contains("time="), decimal_number(after))
     return F.when(returncode == 0, value)
 
 
@@ -55,9 +64,9 @@ def cell_or_null(cell) -> Column:
 
 def cell_number(cell) -> Column:
     """The cell as a double; null when absent, missing or not a number."""
-    return cell_or_null(cell).try_cast("double")
+    return decimal_number(cell_or_null(cell))
 
 
 def cell_is_bad_number(cell) -> Column:
     """True when a present cell is neither a number nor a missing token."""
-    return cell.isNotNull() & ~is_missing_token(cell) & cell.try_cast("double").isNull()
+    return cell.isNotNull() & ~is_missing_token(cell) & decimal_number(cell).isNull()

@@ -89,11 +89,14 @@ def utc_hour(ts) -> Column:
 def parse_instant(text) -> Column:
     """ISO-8601 text to an instant; an offset is applied, no offset means UTC.
 
-    A space may separate date and time. Unparseable text gives null.
+    A space may separate date and time, seconds may be missing, and a date alone is its
+    midnight. Unparseable text gives null.
     """
     text = F.col(text) if isinstance(text, str) else text
     t = F.regexp_replace(text, r"^(\d{4}-\d{2}-\d{2}) ", "$1T")
-    has_zone = t.rlike(r"(Z|z|[+-]\d{2}(:?\d{2})?)$")
+    t = F.regexp_replace(t, r"^(\d{4}-\d{2}-\d{2})$", "$1T00:00:00")
+    t = F.regexp_replace(t, r"(T\d{2}:\d{2})(?=$|[Zz+-])", "$1:00")
+    has_zone = t.rlike(r"T.*(Z|z|[+-]\d{2}(:?\d{2})?)$")
     return F.try_to_timestamp(F.when(has_zone, t).otherwise(F.concat(t, F.lit("Z"))))
 
 

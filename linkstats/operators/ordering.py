@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkstats.session import materialize
+
 
 def top_n_with_position(df: DataFrame, order: list[Column], n: int, name: str,
                         skip: int = 0) -> DataFrame:
@@ -30,7 +32,8 @@ def with_global_position(df: DataFrame, order: list[Column], name: str) -> DataF
     """
     tag = "__part"
     local = "__local_pos"
-    ranked = df.orderBy(*order).withColumn(tag, F.spark_partition_id())
+    # Computed once: a second sort could draw other partition bounds than the first.
+    ranked = materialize(df.orderBy(*order).withColumn(tag, F.spark_partition_id()))
     ranked = ranked.withColumn(
         local, F.row_number().over(Window.partitionBy(tag).orderBy(*order)))
     counts = ranked.groupBy(tag).agg(F.count(F.lit(1)).alias("__n"))

@@ -124,19 +124,21 @@ def column_filter(column: str, op: str, value) -> Column:
     c = F.col(column)
     if op == "contains":
         return c.contains(F.lit(value))
-    if isinstance(value, (int, float)) and not isinstance(value, bool):
-        c = nan_to_null(c)
     ops = {"=": c.__eq__, "!=": c.__ne__, "<": c.__lt__, "<=": c.__le__, ">": c.__gt__,
            ">=": c.__ge__}
-    return ops[op](F.lit(value))
+    holds = ops[op](F.lit(value))
+    # NaN sorts above every number, so only these comparisons could let it pass. Plain
+    # comparisons, unlike wrapped ones, reach the Parquet scan.
+    if isinstance(value, float | int) and op in (">", ">=", "!=", "="):
+        holds = holds & ~F.isnan(c)
+    return holds
 
 
 def filter_results(store: DataFrame, filters: list[Column]) -> DataFrame:
     """Keep rows for which every filter holds (a null outcome fails)."""
-    cond = F.lit(True)
     for f in filters:
-        cond = cond & F.coalesce(f, F.lit(False))
-    return store.filter(cond)
+        store = store.filter(f)
+    return store
 
 
 def label_results(speedtest: DataFrame, iperf: DataFrame) -> DataFrame:

@@ -23,14 +23,10 @@ from linkstats.schemas import SPEEDTEST_FIRST_RUN, SPEEDTEST_METRICS, SPEEDTEST_
 # key that is absent can be told apart from a key that holds null.
 _SECTIONS = ["timestamp", "ping", "download", "upload", "interface", "server", "result"]
 _OBJ = T.MapType(T.StringType(), T.StringType())
-_CORRUPT = T.StructField("_corrupt_record", T.StringType())
 _DOC = T.StructType([T.StructField("timestamp", T.StringType())]
-                    + [T.StructField(s, _OBJ) for s in _SECTIONS[1:]] + [_CORRUPT])
-# The same document with every section as raw text: tells a JSON object whose section is
-# not an object from text that is not a JSON object at all.
-_DOC_TEXT = T.StructType([T.StructField(s, T.StringType()) for s in _SECTIONS] + [_CORRUPT])
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
-                 "allowNonNumericNumbers": "true"}
+                    + [T.StructField(s, _OBJ) for s in _SECTIONS[1:]])
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true",
+                 "allowSingleQuotes": "false"}
 
 # Required keys of an accepted document, as (section, key) pairs.
 REQUIRED_KEYS = [
@@ -57,12 +53,13 @@ def parse_documents(docs: DataFrame) -> DataFrame:
     ``docs`` has batch_id, run_no and payload. The payload is kept for
     quarantine. Duplicates are not removed here.
     """
-    doc = F.from_json("payload", _DOC, _JSON_OPTIONS)
-    step1 = docs.select("batch_id", "run_no", "payload", doc.alias("d"))
-    parsed_ok = F.col("d").isNotNull() & F.col("d._corrupt_record").isNull()
-    # Only documents that failed the first parse are parsed again (OR short-circuits).
-    as_text = F.from_json("payload", _DOC_TEXT, _JSON_OPTIONS)
-    is_object = parsed_ok | (as_text.isNotNull() & as_text["_corrupt_record"].isNull())
+    # Read as the only element of an array, text after the object makes the parse fail or
+    # adds elements. The parser stops at the first closing bracket, so ends are checked too.
+    one = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), T.ArrayType(_DOC), _JSON_OPTIONS)
+    step1 = docs.select("batch_id", "run_no", "payload", one.alias("found"))
+    step1 = step1.withColumn("d", F.get("found", F.lit(0)))
+    is_object = F.coalesce((F.size("found") == 1) & F.col("d").isNotNull()
+                           & F.col("payload").rlike(r"(?s)^\s*\{.*\}\s*$"), F.lit(False))
     step2 = step1.select("batch_id", "run_no", "payload", is_object.alias("is_object"),
                          F.col("d.timestamp").alias("timestamp_text"),
                          *[F.col(f"d.{s}").alias(s) for s in _SECTIONS[1:]])

@@ -205,7 +205,7 @@ def label_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def throughput_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     st, ip = _stores(spark, tables_dir)
-    return R.throughput_series(R.timeline(st, ip))
+    return R.throughput_series(R.timeline_rows(st, ip))
 
 
 def daily_server_trend(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -51,7 +51,8 @@ def append_batches(rows: DataFrame, path: str, name: str) -> None:
 
 def new_batches(spark: SparkSession, rows: DataFrame, path: str, name: str) -> DataFrame:
     """The rows whose batch_id is not in the store yet, computed once into the checkpoint folder."""
-    init_store(spark, path, name)
+    if not path_exists(spark, path, name):
+        return materialize(rows)
     stored = read_store(spark, path, name).select("batch_id")
     return materialize(rows.join(stored, "batch_id", "left_anti"))
 
@@ -67,11 +68,15 @@ def dedupe_store(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def append_quarantine(spark: SparkSession, rejects: DataFrame, path: str, key: list[str]) -> None:
-    """Append rejected input to a quarantine dataset, skipping keys already quarantined."""
+    """Append rejected input to a quarantine dataset, skipping keys already quarantined.
+
+    Nothing is written when there is nothing to append.
+    """
     try:
         seen = spark.read.schema(rejects.schema).parquet(path).select(*key)
         rejects = materialize(rejects.join(seen, key, "left_anti"))
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
             raise
-    rejects.write.mode("append").parquet(path)
+    if not rejects.isEmpty():
+        rejects.write.mode("append").parquet(path)

@@ -59,5 +59,7 @@ def path_exists(spark: SparkSession, path: str, name: str) -> bool:
     try:
         read_path(spark, path, name)
         return True
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
