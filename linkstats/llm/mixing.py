@@ -111,7 +111,8 @@ def round_rates(size: np.ndarray, rate: np.ndarray) -> np.ndarray:
 def mix_sources(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: doc_id, size, source_size, target and copies (0 to 2).
 
-    Null texts have size 0 and null sources form one source. Rows of equal size in a source
+    Documents are taken whole, so a source misses its target by up to half its largest
+    document if the others can't make up for it. Null texts have size 0 and null sources form one source. Rows of equal size in a source
     are settled in order of id, so reruns agree; repeated rows count as rows. Other columns
     are left out.
     """
