@@ -14,6 +14,7 @@ first, so a large group of copies costs no more than one document.
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -138,16 +139,21 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             begin = end
 
 
+@lru_cache(maxsize=1024)
+def _text_set(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Elements and weights of one text. Leaders and members come up again in other pairs."""
+    return shingle_sets([text])[1:]
+
+
 @F.arrow_udf(DoubleType())
 def similarity(one: pa.Array, other: pa.Array) -> pa.Array:
     """Exact weighted Jaccard similarity of two texts' word runs."""
     out = []
-    for pair in zip(one.to_pylist(), other.to_pylist(), strict=True):
-        (owner, elements, weights) = shingle_sets(list(pair))
-        _, place = np.unique(elements, return_inverse=True)
-        both = np.zeros((2, len(elements)))
-        both[owner, place] = weights
-        out.append(float(both.min(axis=0).sum() / max(both.max(axis=0).sum(), 1e-12)))
+    for a, b in zip(one.to_pylist(), other.to_pylist(), strict=True):
+        (first, weight), (second, heft) = _text_set(a or ""), _text_set(b or "")
+        _, i, j = np.intersect1d(first, second, assume_unique=True, return_indices=True)
+        both = np.minimum(weight[i], heft[j]).sum()
+        out.append(float(both / max(weight.sum() + heft.sum() - both, 1e-12)))
     return pa.array(out, pa.float64())
 
 
