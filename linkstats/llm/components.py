@@ -12,7 +12,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of node ids. Every node hooks to the linked node of lowest
     hash, or stays if its own is lower; links are renamed accordingly and those inside one
     node vanish. As hashes are random, chains are short and a few rounds suffice. Every
-    round is a distributed aggregation and its result is checkpointed. Self-links and
+    round is a distributed aggregation and its hooks are checkpointed. Self-links and
     repeated links do no harm, links with a null end are ignored, and no links give no rows.
     """
     a, b = links.columns
@@ -31,7 +31,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             edges.join(hooks.withColumnsRenamed({"old": "a", "new": "a2"}), "a")
             .join(hooks.withColumnsRenamed({"old": "b", "new": "b2"}), "b")
             .select(F.col("a2").alias("a"), F.col("b2").alias("b")).where("a <> b").distinct())
-        roots = materialize(roots.join(hooks.withColumnRenamed("old", "root"), "root", "left")
-                            .select("node", F.coalesce("new", "root").alias("root")))
+        roots = (roots.join(hooks.withColumnRenamed("old", "root"), "root", "left")
+                 .select("node", F.coalesce("new", "root").alias("root")))
     smallest = roots.groupBy("root").agg(F.min("node").alias("component"))
     return roots.join(smallest, "root").select("node", "component")

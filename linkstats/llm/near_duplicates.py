@@ -7,8 +7,8 @@ coordinate is kept, so two signatures agree in a coordinate with a probability e
 the weighted Jaccard similarity of their sets.
 
 Documents that agree in a whole band of coordinates are compared with the band's leader by
-their exact similarity. Those too far from it elect new leaders among themselves, until
-none are left. Linked documents form a class. Documents with equal signatures are folded
+their exact similarity, and linked documents form a class. The others elect further leaders
+until all documents of a band are in one class or have been compared. Documents with equal signatures are folded
 first, so a large group of copies costs no more than one document.
 """
 
@@ -34,8 +34,8 @@ BANDS, ROWS = 20, 6
 COORDINATES = BANDS * ROWS
 #: Expected darts per set; a coordinate stays empty with probability exp(-7).
 DARTS = 7 * COORDINATES
-#: Leaders that a band elects at once after the first round.
-LATER_LEADERS = 32
+#: Each round elects so many times as many leaders per bucket as the one before.
+GROWTH = 32
 WORD = re.compile(r"\w+")
 #: Words whose darts are thrown at once.
 BLOCK_WORDS = 1_000_000
@@ -157,38 +157,47 @@ def similarity(one: pa.Array, other: pa.Array) -> pa.Array:
     return pa.array(out, pa.float64())
 
 
-def near_duplicate_links(signed: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
-    """Links ``member``, ``leader`` between different documents of at least ``threshold``.
+def linked_documents(signed: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
+    """Class of every document that shares a band with another: ``doc`` and ``part``.
 
-    ``signed`` has one row per distinct signature: ``doc`` and its ``bands``.
+    ``signed`` has one row per distinct signature: ``doc`` and its ``bands``. A ``part`` is
+    the smallest document of those known to be connected. Two documents of one band are
+    compared unless they are already in one part, so no link between parts is lost.
     """
     rows = signed.select("doc", F.posexplode("bands").alias("band", "bucket"))
-    waiting = rows
-    # Only documents that share a band with another are ever compared.
-    shared = rows.groupBy("band", "bucket").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    compared = broadcast_if_small(rows.join(shared, ["band", "bucket"]).select("doc").distinct())
-    texts = materialize(docs.select(F.col("doc_id").alias("doc"), "text").join(compared, "doc").dropDuplicates(["doc"]))
-    links = None
-    leading = 1
-    place = F.row_number().over(Window.partitionBy("band", "bucket").orderBy("doc"))
-    while True:
-        leaders = (waiting.withColumn("place", place).where(F.col("place") <= leading)
-                   .select("band", "bucket", F.col("doc").alias("leader")))
-        led = materialize(waiting.join(leaders, ["band", "bucket"]).where("leader < doc"))
-        if led.isEmpty():
-            return links if links is not None else led.select(F.col("doc").alias("member"), "leader")
-        pairs = broadcast_if_small(led.select("doc", "leader").distinct())
-        others = (texts.select(F.col("doc").alias("leader"), F.col("text").alias("other"))
-                  .join(broadcast_if_small(pairs.select("leader").distinct()), "leader"))
-        sides = texts.join(pairs, "doc").join(others, "leader")
-        judged = materialize(sides.select("doc", "leader", similarity("text", "other").alias("s")))
-        found = judged.where(F.col("s") >= threshold).select(F.col("doc").alias("member"), "leader")
-        links = found if links is None else links.union(found)
-        # Who had a full set of leaders before it and is like none of them waits for new ones.
-        waiting = (led.join(judged, ["doc", "leader"]).groupBy("band", "bucket", "doc")
-                   .agg(F.max("s").alias("s"), F.count("*").alias("n"))
-                   .where((F.col("s") < threshold) & (F.col("n") >= leading)).select("band", "bucket", "doc"))
-        leading = LATER_LEADERS
+    shared = rows.groupBy("band", "bucket").agg(F.count("*").alias("n")).where("n > 1")
+    met = materialize(rows.join(shared, ["band", "bucket"]))
+    # The original of many edited copies meets more of them than any copy does, so it leads.
+    compared = materialize(met.groupBy("doc").agg(F.sum("n").alias("met")))
+    texts = materialize(docs.select(F.col("doc_id").alias("doc"), "text")
+                        .join(broadcast_if_small(compared.select("doc")), "doc").dropDuplicates(["doc"]))
+    parts = compared.select("doc", F.col("doc").alias("part"))
+    bucket = Window.partitionBy("band", "bucket")
+    waiting = met.drop("n").join(compared, "doc").withColumn(
+        "place", F.row_number().over(bucket.orderBy(F.desc("met"), "doc"))).drop("met")
+    waiting = materialize(waiting.withColumn("part", F.col("doc")))
+    done, leading = 0, 1
+    while not waiting.isEmpty():
+        leaders = waiting.where(F.col("place") <= done + leading).select(
+            "band", "bucket", *(F.col(c).alias(f"leader_{c}") for c in ("doc", "part", "place")))
+        pairs = materialize(waiting.join(leaders, ["band", "bucket"])
+                            .where("leader_place < place and leader_part <> part")
+                            .select("doc", "part", "leader_doc", "leader_part").distinct())
+        others = texts.select(F.col("doc").alias("leader_doc"), F.col("text").alias("other"))
+        links = (texts.join(broadcast_if_small(pairs), "doc").join(others, "leader_doc")
+                 .select("part", "leader_part", similarity("text", "other").alias("s"))
+                 .where(F.col("s") >= threshold).select("part", "leader_part"))
+        merged = connected_components(links).withColumnRenamed("node", "part")
+        new_part = F.coalesce("component", "part").alias("part")
+        parts = materialize(parts.join(merged, "part", "left").select("doc", new_part))
+        done += leading
+        # Former leaders are done. So are buckets whose documents are all connected by now.
+        waiting = materialize(
+            waiting.where(F.col("place") > done).drop("part").join(parts, "doc")
+            .withColumn("open", F.min("part").over(bucket) < F.max("part").over(bucket))
+            .where("open").drop("open"))
+        leading *= GROWTH
+    return parts
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
@@ -204,9 +213,8 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> Da
     signed = materialize(docs.select("doc_id", "text").mapInArrow(_signed, kinds))
     folded = materialize(signed.where("key is not null and doc_id is not null")
                          .groupBy("key").agg(F.min("doc_id").alias("doc"), F.min("bands").alias("bands")))
-    classes = connected_components(near_duplicate_links(folded, docs, threshold))
-    named = folded.select("key", "doc").join(classes, F.col("doc") == F.col("node"), "left").select(
-        "key", F.coalesce("component", "doc").alias("class_id"))
+    named = folded.select("key", "doc").join(linked_documents(folded, docs, threshold), "doc", "left").select(
+        "key", F.coalesce("part", "doc").alias("class_id"))
     return signed.join(named, "key", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 
 
