@@ -8,8 +8,8 @@ the weighted Jaccard similarity of their sets.
 
 Documents that agree in a whole band of coordinates are compared with the band's leader by
 their exact similarity, and linked documents form a class. The others elect further leaders
-until all documents of a band are in one class or have been compared. Documents with equal signatures are folded
-first, so a large group of copies costs no more than one document.
+until all documents of a band are in one class or have been compared. Documents with equal
+signatures are folded first, so a large group of copies costs no more than one document.
 """
 
 import re
