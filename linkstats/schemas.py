@@ -67,6 +67,8 @@ TABLE_SCHEMAS = {
     "csv_archive": CSV_ARCHIVE,
     "speedtest_store": SPEEDTEST_STORE,
     "iperf_store": IPERF_STORE,
+    "speedtest_ingested": SPEEDTEST_STORE,
+    "iperf_ingested": IPERF_STORE,
 }
 
 SPEEDTEST_MODE = "SpeedTest"
