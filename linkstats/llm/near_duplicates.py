@@ -180,9 +180,9 @@ def linked_documents(signed: DataFrame, docs: DataFrame, threshold: float) -> Da
     while not waiting.isEmpty():
         leaders = waiting.where(F.col("place") <= done + leading).select(
             "band", "bucket", *(F.col(c).alias(f"leader_{c}") for c in ("doc", "part", "place")))
-        pairs = materialize(waiting.join(leaders, ["band", "bucket"])
-                            .where("leader_place < place and leader_part <> part")
-                            .select("doc", "part", "leader_doc", "leader_part").distinct())
+        pairs = (waiting.join(leaders, ["band", "bucket"])
+                 .where("leader_place < place and leader_part <> part")
+                 .select("doc", "part", "leader_doc", "leader_part").distinct())
         others = texts.select(F.col("doc").alias("leader_doc"), F.col("text").alias("other"))
         links = (texts.join(broadcast_if_small(pairs), "doc").join(others, "leader_doc")
                  .select("part", "leader_part", similarity("text", "other").alias("s"))
