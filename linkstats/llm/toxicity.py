@@ -2,7 +2,8 @@
 
 A lexicon of abusive terms and word stems is learned from labelled documents. Every
 distinct word of a text is run as a Levenshtein automaton over the lexicon's trie, which
-finds terms within one edit. Hits are weighed by their context: words in quotation marks
+finds entries within one edit; a misspelled hit counts a little less than an exact one.
+Hits are weighed by their context: words in quotation marks
 or after a reporting phrase count less than words aimed at the reader, and the strongest
 window of nearby words counts most. A logistic model turns these figures into a score.
 """
@@ -10,7 +11,7 @@ window of nearby words counts most. A logistic model turns these figures into a
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from linkstats.llm.logistic import fit_logistic, predict_logistic
 from linkstats.llm.tables import held_out, labelled_texts, read_corpus
+from linkstats.session import materialize
 
 THRESHOLD = 0.3
 #: Labelled texts that the lexicon and the model are fitted on.
@@ -31,6 +33,14 @@ STEM_LENGTHS = range(3, 9)
 #: Insults known before any label is seen.
 SEED_TERMS = ("idiot", "moron", "stupid", "pathetic", "worthless", "disgusting", "loser", "scum",
               "trash", "clown")
+#: Ordinary words within one edit of these insults.
+ORDINARY = frozenset((
+    "blown", "boron", "brash", "closer", "clon", "crash", "crown", "doser", "flown", "idiom", "laser", "leser", "loner",
+    "lose", "loses", "losen", "loper", "lover", "lower", "moon", "oser", "poser", "rash", "thrash"))
+#: What a misspelled hit weighs beside an exact one.
+MISSPELLED = 0.7
+#: Letters from which an entry may differ by any edit, and by a typical slip.
+ANY_EDIT, SLIP = 5, 3
 #: Words before a term that mark it as reported speech, and words that aim it at someone.
 REPORTING = {"word", "term", "called", "said", "says", "wrote", "quote", "quoted", "slur", "phrase"}
 ADDRESSING = {"you", "your", "youre", "ur", "u"}
@@ -40,12 +50,16 @@ QUOTES = "\"“”„«»"
 class Lexicon:
     """Terms and stems in one trie; ``find`` intersects it with a word's automaton.
 
-    A stem matches any word that starts with it. A whole term matches the word itself or,
-    if both have five letters and the same first letter, a word within one edit of it.
+    A term matches the word itself and a stem any word that starts with it. Either also
+    matches with one edit: a letter added, left out or replaced, or two neighbours swapped.
+    Short terms have many ordinary words one edit away, so below five letters only swapped
+    or doubled letters and digits in place of letters count, and short stems match exactly.
+    ``ordinary`` words are never taken for misspellings.
     """
 
-    def __init__(self, terms: dict[str, float], stems: dict[str, float]):
+    def __init__(self, terms: dict[str, float], stems: dict[str, float], ordinary: Iterable[str] = ORDINARY):
         self.trie: dict = {}
+        self.ordinary = frozenset(ordinary)
         for kind, entries in (("term", terms), ("stem", stems)):
             for entry, weight in entries.items():
                 node = self.trie
@@ -55,33 +69,44 @@ class Lexicon:
 
     def find(self, word: str) -> tuple[float, bool]:
         """Weight of the best entry for ``word`` (0 if none) and whether the match is exact."""
-        best, fuzzy = 0.0, 0.0
-        node = self.trie.get(word[:1])
-        if node is None:
-            return 0.0, True
-        edits = 1 if len(word) >= 5 else 0
-        # The automaton's state after reading letters of a trie path: the edit distance
-        # between that path and each prefix of the word.
-        first = [abs(i - 1) for i in range(len(word) + 1)]
-        stack = [(node, 1, first)]
-        while stack:
-            node, depth, row = stack.pop()
-            if "stem" in node and depth <= len(word) and row[depth] == 0:
-                best = max(best, node["stem"])
-            if "term" in node:
-                if row[-1] == 0:
-                    best = max(best, node["term"])
-                elif row[-1] <= edits and depth >= 5:
-                    fuzzy = max(fuzzy, node["term"])
+        best = _follow(self.trie, word, 0, 0, 0)
+        if best or len(word) < SLIP or word in self.ordinary:
+            return best, True
+        # The automaton's states: ``node`` has read ``word[:i]`` without an edit. Each edit
+        # leads to a state from which the rest has to match.
+        node = self.trie
+        for i in range(len(word) + 1):
+            own, after, rest = word[i: i + 1], word[i + 1: i + 2], word[i + 1:]
+            replaced = SLIP if own.isdigit() else ANY_EDIT
             for letter, child in node.items():
                 if len(letter) > 1:
                     continue
-                after = [depth + 1]
-                for i, own in enumerate(word):
-                    after.append(min(row[i] + (own != letter), row[i + 1] + 1, after[i] + 1))
-                if min(after) <= edits:
-                    stack.append((child, depth + 1, after))
-        return (best, True) if best else (fuzzy, False)
+                if not own or own in child:
+                    best = max(best, _follow(child, own + rest, i + 1, ANY_EDIT, ANY_EDIT))
+                if own and (not after or after in child):
+                    best = max(best, _follow(child, rest, i + 1, replaced, ANY_EDIT))
+            if own:
+                doubled = own == after or i and own == word[i - 1]
+                best = max(best, _follow(node, rest, i, SLIP if doubled else ANY_EDIT, ANY_EDIT))
+            if after in node and after:
+                best = max(best, _follow(node, after + own + word[i + 2:], i, SLIP, ANY_EDIT))
+            if own not in node:
+                break
+            node = node[own]
+        return best, False
+
+
+def _follow(node: dict, rest: str, depth: int, term_length: int, stem_length: int) -> float:
+    """Weight of the best entry of enough letters that ``rest`` leads to from ``node``."""
+    best = 0.0
+    for letter in rest:
+        node = node.get(letter)
+        if node is None:
+            return best
+        depth += 1
+        if "stem" in node and depth >= stem_length:
+            best = max(best, node["stem"])
+    return max(best, node["term"]) if "term" in node and depth >= term_length else best
 
 
 class _Memo(dict):
@@ -99,7 +124,7 @@ class _Memo(dict):
         return hit
 
 
-FEATURES = 5
+FEATURES = 4
 
 
 def text_features(text: str | None, memo: _Memo) -> list[float]:
@@ -110,19 +135,18 @@ def text_features(text: str | None, memo: _Memo) -> list[float]:
     if not found:
         return [0.0] * FEATURES
     spans = _spans(lowered, [i for i, _ in found])
-    exact, fuzzy, quoted = [], [], 0.0
+    hits, quoted = [], 0.0
     for (i, (weight, is_exact)), (start, end) in zip(found, spans, strict=True):
         near = words[max(0, i - 4): i]
         mention = (lowered[max(0, start - 1): start] in QUOTES and start > 0
                    and lowered[end: end + 1] in QUOTES and end < len(lowered)
                    or not REPORTING.isdisjoint(near))
         aimed = not ADDRESSING.isdisjoint(near)
-        value = weight * (0.3 if mention else 1.5 if aimed else 1.0)
+        value = weight * (1.0 if is_exact else MISSPELLED) * (0.3 if mention else 1.5 if aimed else 1.0)
         quoted += mention
-        (exact if is_exact else fuzzy).append((i, value))
-    total = sum(v for _, v in exact)
-    return [_strongest(exact), math.log1p(total), 100 * total / (len(words) + 100),
-            _strongest(fuzzy), quoted / len(found)]
+        hits.append((i, value))
+    total = sum(v for _, v in hits)
+    return [_strongest(hits), math.log1p(total), 100 * total / (len(words) + 100), quoted / len(found)]
 
 
 def _spans(lowered: str, wanted: list[int]) -> list[tuple[int, int]]:
@@ -154,7 +178,8 @@ def learn_lexicon(samples: DataFrame, min_support: int = 3, size: int = 200) ->
     """Terms and stems that labelled abusive texts use far more often than others.
 
     Each partition counts its words and stems first; a text counts an entry at most three
-    times. The ``size`` entries with the highest log-likelihood ratio are kept.
+    times. The ``size`` entries with the highest log-likelihood ratio are kept. Words close to
+    them that other texts use as well are ordinary words, not misspellings.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -175,8 +200,8 @@ def learn_lexicon(samples: DataFrame, min_support: int = 3, size: int = 200) ->
         yield pd.DataFrame([(e, seen[1][e], seen[0][e]) for e in seen[0].keys() | seen[1].keys()],
                            columns=["entry", "abusive", "other"])
 
-    counts = (samples.mapInPandas(count, "entry string, abusive long, other long")
-              .groupBy("entry").agg(F.sum("abusive").alias("a"), F.sum("other").alias("o")))
+    counts = materialize(samples.mapInPandas(count, "entry string, abusive long, other long")
+                         .groupBy("entry").agg(F.sum("abusive").alias("a"), F.sum("other").alias("o")))
     total = counts.where("entry = ''").first()
     terms, stems = dict.fromkeys(SEED_TERMS, 3.0), {}
     if total is None or not total["a"] or not total["o"]:
@@ -199,7 +224,16 @@ def learn_lexicon(samples: DataFrame, min_support: int = 3, size: int = 200) ->
             terms[entry[1:]] = weight
         elif entry not in terms:
             stems[entry] = weight
-    return Lexicon(terms, stems)
+    lexicon = Lexicon(terms, stems)
+
+    def close(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [lexicon.find(entry[1:]) for entry in batch["entry"]]
+            yield batch[[weight > 0 and not exact for weight, exact in found]]
+
+    ordinary = (counts.where(F.col("entry").startswith("=") & (F.col("o") >= min_support) & (ratio <= 0.7))
+                .select("entry").mapInPandas(close, "entry string").collect())
+    return Lexicon(terms, stems, ORDINARY.union(row["entry"][1:] for row in ordinary))
 
 
 class ToxicityModel:
@@ -239,7 +273,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, limit: int = LABELLED_TEXTS
     rows = samples.mapInPandas(features, "x array<double>, y int").toPandas()
     y = rows["y"].to_numpy(dtype=float)
     if len(set(y)) < 2:
-        return ToxicityModel(lexicon, np.array([2.0, 0.5, 0.2, 1.0, -1.0, -4.0]))
+        return ToxicityModel(lexicon, np.array([2.0, 0.5, 0.2, -1.0, -4.0]))
     x = np.stack(rows["x"])
     return ToxicityModel(lexicon, fit_logistic(x, y))
 

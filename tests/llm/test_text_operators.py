@@ -131,6 +131,21 @@ def test_lexicon_finds_misspellings():
     assert lexicon.find("stupid") == (2.0, True) and lexicon.find("stupd") == (2.0, False)
     assert lexicon.find("stupidd")[0] and not lexicon.find("stumped")[0] and not lexicon.find("scam")[0]
     assert lexicon.find("achlichber") == (3.0, True) and lexicon.find("") == (0.0, True)
+    for word in ("ztupid", "tupid", "sutpid", "stupi", "stup1d"):
+        assert lexicon.find(word) == (2.0, False)
+    assert lexicon.find("sc0m") == lexicon.find("csum") == lexicon.find("scumm") == (1.0, False)
+    assert lexicon.find("achilchber") == lexicon.find("aclichkeit") == (3.0, False)
+
+
+def test_misspelled_insults_are_toxic(spark, docs):
+    # Made up for the test: every insult is misspelled, and ordinary words resemble insults.
+    rows = [(1, "you are a stupd idi0t and a morron " + prose(20)), (2, "what an idoit, pathetc sucm " + prose(20)),
+            (3, "the moon is lower and closer, my lover has a crown " + prose(20)), (4, prose(30))]
+    asked = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i > 8 and i % 2 == 0)) for i in range(69)], "doc_id long, toxic int")
+    for known in (labels, labels.limit(0)):
+        scored = by_id(toxicity.score_toxicity(asked, toxicity.fit_toxicity(docs, known)))
+        assert {i for i, r in scored.items() if r["predicted"]} == {1, 2}
 
 
 def test_vector_search_equals_brute_force(spark):
