@@ -3,7 +3,8 @@
 Words score by the element that holds them and tags cost a little, with weights learned
 from pages that label their main part with ``<article>`` or ``<main>``. One linear scan
 finds the contiguous region of highest sum. Elements that never belong to an article, such
-as menus, forms and adverts, are left out of the region's text.
+as menus, forms and adverts, are left out of the region's text. They score nothing, so an
+article goes on behind an advert of any length.
 """
 
 import html
@@ -115,11 +116,12 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
     parts = list(pieces(page or ""))
     total, begin, best, region = 0.0, 0, 0.0, (0, 0)
     for i, (kind, holder, value, _) in enumerate(parts):
+        if holder[:1] == "-":
+            continue
         if kind == "text":
-            words = len(value.split())
-            total += words * weights.get(f"text {holder}", -2.0 if holder[:1] == "-" else 1.0)
+            total += len(value.split()) * weights.get(f"text {holder}", 1.0)
         elif kind == "tag":
-            total += weights.get(f"tag {holder}", -0.5 if holder[:1] == "-" else -0.05)
+            total += weights.get(f"tag {holder}", -0.05)
         if total <= 0:
             total, begin = 0.0, i + 1
         elif total > best:

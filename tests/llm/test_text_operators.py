@@ -179,3 +179,10 @@ def test_page_text_keeps_the_article_only():
             '<div class="comments"><p>Nice words here</p></div><footer>End of it</footer>')
     assert page_text.main_text(page, {}) == "Head & line\nOne two three\nfour"
     assert page_text.main_text(None, {}) == page_text.main_text("<nav>a b</nav>", {}) == ""
+
+
+def test_page_text_goes_on_behind_a_long_advert():
+    links = "".join(f'<li><a href="/{i}">Buy this now</a></li>' for i in range(40))
+    page = f'<article><h1>Head</h1><p>A short lead</p><div class="ad"><ul>{links}</ul></div><p>{"body " * 60}</p></article>'
+    for weights in ({}, {"text p": 3.0, "text h1": 3.0, "text -a": -3.0, "tag -a": -2.0, "tag -li": -2.0, "tag -div": -2.0}):
+        assert page_text.main_text(page, weights) == "Head\nA short lead\n" + ("body " * 60).strip()
