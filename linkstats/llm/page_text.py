@@ -38,6 +38,23 @@ ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|nav|navigation|navbar|menu|breadcrumbs?"
     r"|sidebar|footer|header|comments?|replies|disqus|cookies?|consent|notice|newsletter|subscribe|popup|modal|share"
     r"|social|related|search|complementary|contentinfo)(?:$|[\s_-])", re.I)
+#: Elements that end an open paragraph.
+BLOCKS = {"address", "article", "aside", "blockquote", "center", "dd", "details", "dialog", "dir", "div", "dl", "dt",
+          "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup",
+          "hr", "li", "main", "menu", "nav", "ol", "p", "pre", "search", "section", "summary", "table", "ul"}
+CELLS = {"td", "th", "caption", "button", "object"}
+#: Elements that keep an open list item outside them open.
+HOLDERS = BLOCKS - {"address", "div", "p", "li", "dt", "dd"} | CELLS
+ROWS = {"tr", "td", "th", "caption", "colgroup"}
+SECTIONS = {"thead", "tbody", "tfoot"}
+#: By start tag: the open elements that it ends, and those that it can't reach beyond.
+IMPLIED_ENDS = {
+    "li": ({"li"}, HOLDERS), **dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, HOLDERS)),
+    **dict.fromkeys(("td", "th"), ({"td", "th", "caption"}, {"table"})), "tr": (ROWS, {"table"}),
+    **dict.fromkeys(SECTIONS, (ROWS | SECTIONS, {"table"})),
+    "option": ({"option"}, {"select", "datalist", "optgroup"}), "optgroup": ({"option", "optgroup"}, {"select"})}
+#: What a head may hold; any other element ends it.
+IN_HEAD = {"base", "link", "meta", "title"}
 NAMED = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 SPACE = re.compile(r"\s+")
 
@@ -59,6 +76,7 @@ def pieces(page: str) -> Iterator[tuple[str, str, str, bool]]:
             continue
         name = m[3].lower()
         if not m[2]:
+            _end_implied(stack, name)
             named = any(ASIDE_NAMES.search(x[0] or x[1] or x[2]) for x in NAMED.findall(m[4])) if m[4].strip() else False
             aside = (name in ASIDE or named and name not in ("html", "body", *MAIN)) or bool(stack) and stack[-1][1]
             yield "tag", "-" * aside + name, "", any(n in MAIN for n, _ in stack)
@@ -73,6 +91,21 @@ def pieces(page: str) -> Iterator[tuple[str, str, str, bool]]:
         yield _text(stack, page[at:])
 
 
+def _end_implied(stack: list[tuple[str, bool]], name: str) -> None:
+    """Close the elements that a ``name`` ends by its start, as their end tags may be omitted."""
+    if stack and stack[-1][0] == "head" and name not in IN_HEAD:
+        stack.pop()
+    rules = [IMPLIED_ENDS[name]] if name in IMPLIED_ENDS else []
+    if name in BLOCKS:
+        rules.append(({"p"}, CELLS))
+    for ended, within in rules:
+        for i in range(len(stack) - 1, -1, -1):
+            if stack[i][0] in within:
+                break
+            if stack[i][0] in ended:
+                del stack[i:]
+
+
 def _text(stack: list[tuple[str, bool]], value: str) -> tuple[str, str, str, bool]:
     holder, aside = stack[-1] if stack else ("", False)
     return "text", "-" * aside + holder, value, any(n in MAIN for n, _ in stack)

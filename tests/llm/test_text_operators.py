@@ -186,3 +186,14 @@ def test_page_text_goes_on_behind_a_long_advert():
     page = f'<article><h1>Head</h1><p>A short lead</p><div class="ad"><ul>{links}</ul></div><p>{"body " * 60}</p></article>'
     for weights in ({}, {"text p": 3.0, "text h1": 3.0, "text -a": -3.0, "tag -a": -2.0, "tag -li": -2.0, "tag -div": -2.0}):
         assert page_text.main_text(page, weights) == "Head\nA short lead\n" + ("body " * 60).strip()
+
+
+def test_page_text_with_omitted_end_tags():
+    page = ('<head><title>T</title><body><p class="notice">Old page<article><p class="notice">Beta<p>One'
+            '<ul><li class="ad">Buy<li>Two<ul><li>Three</ul></ul><dl><dt class="promo">Now<dd>Four</dl>'
+            '<table><tr class="ad"><td>Sale<tr><td class="share">Send<td>Five</table><p>Six</article>')
+    assert page_text.main_text(page, {}) == "One\nTwo\nThree\nFour\nFive\nSix"
+    # An inner list leaves the outer item open, and a new cell the table.
+    kinds = [(holder, value) for kind, holder, value, _ in page_text.pieces(
+        '<ul><li class="ad">a<ul><li>b</ul>c</ul><table class="ad"><tr><td>d<td>e</table>f') if kind == "text"]
+    assert kinds == [("-li", "a"), ("-li", "b"), ("-li", "c"), ("-td", "d"), ("-td", "e"), ("", "f")]
