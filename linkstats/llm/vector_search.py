@@ -10,9 +10,11 @@ Vectors travel in blocks: every block of queries meets every block of candidates
 """
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +25,8 @@ SLICES = 4
 BLOCK = 2048
 K = 5
 BLOCKS = "block string, width int, ids binary, vectors binary"
-ENTRIES = "block string, query_id long, vec_id long, score double"
+#: A query row is known by its block and its place there, as ids may repeat.
+ENTRIES = "block string, place int, query_id long, vec_id long, score double"
 
 
 def integer_vectors(embeddings: DataFrame) -> DataFrame:
@@ -43,11 +46,12 @@ def in_blocks(vectors: DataFrame) -> DataFrame:
     """Vectors of one width packed into rows of at most ``BLOCK``."""
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part, number = TaskContext.get().partitionId(), count()
         for batch in batches:
             for width, rows in batch.groupby(batch["vector"].map(len)):
                 for i in range(0, len(rows), BLOCK):
                     ids = rows["vec_id"].to_numpy(np.int64)[i: i + BLOCK]
-                    yield pd.DataFrame({"block": [f"{width}:{ids[0]}:{len(ids)}"], "width": [width], "ids": [ids.tobytes()],
+                    yield pd.DataFrame({"block": [f"{part}:{next(number)}"], "width": [width], "ids": [ids.tobytes()],
                                         "vectors": [np.stack(rows["vector"].iloc[i: i + BLOCK]).tobytes()]})
 
     return materialize(vectors.mapInPandas(pack, BLOCKS))
@@ -75,11 +79,11 @@ def _entries(row, cutoff: np.ndarray | None, k: int) -> pd.DataFrame | None:
     if cutoff is not None:
         chosen &= total >= cutoff[:, None]
     i, j = np.nonzero(chosen)
-    return pd.DataFrame({"block": row.block, "query_id": own[i], "vec_id": ids[j], "score": total[i, j]})
+    return pd.DataFrame({"block": row.block, "place": i, "query_id": own[i], "vec_id": ids[j], "score": total[i, j]})
 
 
 def _ranked(entries: DataFrame, k: int) -> DataFrame:
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    order = Window.partitionBy("block", "place").orderBy(F.desc("score"), "vec_id")
     return entries.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
@@ -88,7 +92,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = K) -> DataFrame:
 
     Both inputs have vec_id and vector. A query never finds its own id, equal scores rank by
     smaller vec_id, and only vectors of equal width are compared. Queries with fewer
-    candidates get all of them. Rows that repeat an id count once per row.
+    candidates get all of them. Rows that repeat an id count once per row, so a repeated query
+    has its whole list once per row.
     """
     asked = in_blocks(queries)
     # Candidates are stored once and meet every block of queries, without a shuffle by key.
@@ -102,12 +107,12 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = K) -> DataFrame:
         for batch in batches:
             for r in batch.itertuples():
                 if r.width == r.c_width:
-                    known = {x["query_id"]: x["score"] for x in r.cutoffs} if r.cutoffs is not None else {}
-                    yield _entries(r, np.array([known.get(i, -np.inf) for i in np.frombuffer(r.ids, np.int64)]), k)
+                    known = {x["place"]: x["score"] for x in r.cutoffs} if r.cutoffs is not None else {}
+                    yield _entries(r, np.array([known.get(i, -np.inf) for i in range(len(r.ids) // 8)]), k)
 
     gathered = _ranked(asked.crossJoin(stored).mapInPandas(first, ENTRIES), k)
     cutoffs = (gathered.where(F.col("rank") == k).groupBy("block")
-               .agg(F.collect_list(F.struct("query_id", "score")).alias("cutoffs")))
+               .agg(F.collect_list(F.struct("place", "score")).alias("cutoffs")))
     told = materialize(asked.join(cutoffs, "block", "left"))
     found = _ranked(told.crossJoin(stored).mapInPandas(second, ENTRIES), k)
     return found.select("query_id", "rank", "vec_id", F.col("score").cast("long").alias("score"))

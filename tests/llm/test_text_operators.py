@@ -160,6 +160,9 @@ def test_vector_search_equals_brute_force(spark):
         order = sorted((i for i in range(120) if i != q), key=lambda i: (-whole[i] @ whole[q], i))[:5]
         want |= {(q, n, i, int(whole[i] @ whole[q])) for n, i in enumerate(order, 1)}
     assert {tuple(r) for r in got} == want
+    asked = vectors.where("vec_id % 50 = 0")
+    repeated = vector_search.top_k(asked.union(asked).union(asked), vectors).collect()
+    assert sorted(map(tuple, repeated)) == sorted([*want] * 3)
 
 
 def test_chat_from_every_side(spark):
