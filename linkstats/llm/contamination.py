@@ -131,6 +131,10 @@ def contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def without_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """``docs`` without the documents that hold a window of the benchmark."""
+    """``docs`` without the documents that hold a window of the benchmark.
+
+    Null and empty texts stay, and so does every row if the benchmark is empty. Repeated rows
+    share their fate.
+    """
     leaks = broadcast_if_small(contaminated_texts(docs, read_corpus(spark, tables_dir, "benchmark")).select("key"))
     return docs.join(leaks, F.md5(docs["text"].cast("binary")) == leaks["key"], "left_anti")

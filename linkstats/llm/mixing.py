@@ -147,7 +147,9 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
     Rows that repeat an id all get the number of copies of the one taken most often.
     """
-    copies = (mix_sources(docs).groupBy(F.col("doc_id").alias("_id"))
-              .agg(F.max("copies").cast("int").alias("_copies")).where("_copies > 0"))
-    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns))
+    copies = (mix_sources(docs).groupBy(F.col("doc_id").alias("mixed_id"))
+              .agg(F.max("copies").cast("int").alias("copies")).where("copies > 0"))
+    # Rows travel as one column, so that none of theirs can clash with those of the join.
+    rows = docs.select("doc_id", F.struct(*(docs[c] for c in docs.columns)).alias("row"))
+    return (rows.join(copies, F.col("doc_id").eqNullSafe(F.col("mixed_id")))
+            .select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*"))

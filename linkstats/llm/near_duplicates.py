@@ -7,8 +7,8 @@ coordinate is kept, so two signatures agree in a coordinate with a probability e
 the weighted Jaccard similarity of their sets.
 
 Documents that agree in a whole band of coordinates are compared with the band's leader by
-their exact similarity, and linked documents form a class. The others elect further leaders
-until all documents of a band are in one class or have been compared. Documents with equal
+their exact similarity, and linked documents form a class. Documents of a band that are then
+still in different classes are compared with each other in blocks. Documents with equal
 signatures are folded first, so a large group of copies costs no more than one document.
 """
 
@@ -34,8 +34,9 @@ BANDS, ROWS = 20, 6
 COORDINATES = BANDS * ROWS
 #: Expected darts per set; a coordinate stays empty with probability exp(-7).
 DARTS = 7 * COORDINATES
-#: Each round elects so many times as many leaders per bucket as the one before.
-GROWTH = 32
+#: Bytes of the word runs that are compared at once, unless one document has more.
+BLOCK_BYTES = 4_000_000
+GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 WORD = re.compile(r"\w+")
 #: Words whose darts are thrown at once.
 BLOCK_WORDS = 1_000_000
@@ -93,7 +94,7 @@ def dart_signatures(sets: int, owner: np.ndarray, elements: np.ndarray, weights:
     cells = np.ceil(weights).astype(np.int64)
     element = np.repeat(np.arange(len(elements)), cells)
     cell = np.arange(len(element)) - np.repeat(np.cumsum(cells) - cells, cells)
-    key = mix(elements[element] + np.uint64(0x9E3779B97F4A7C15) * (cell + 1).astype(np.uint64))
+    key = mix(elements[element] + GOLDEN * (cell + 1).astype(np.uint64))
     room, owner = weights[element] - cell, owner[element]
     time = np.zeros(len(key))
     while len(key):
@@ -139,7 +140,7 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             begin = end
 
 
-@lru_cache(maxsize=1024)
+@lru_cache(maxsize=64)
 def _text_set(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Elements and weights of one text. Leaders and members come up again in other pairs."""
     return shingle_sets([text])[1:]
@@ -157,12 +158,88 @@ def similarity(one: pa.Array, other: pa.Array) -> pa.Array:
     return pa.array(out, pa.float64())
 
 
+@F.arrow_udf(BinaryType())
+def packed_set(texts: pa.Array) -> pa.Array:
+    """A text's weighted set as sorted 64-bit values: one for each occurrence of an element.
+
+    Weights are whole numbers, so the plain Jaccard similarity of these sets is the weighted one.
+    """
+    out = []
+    for text in texts.to_pylist():
+        _, elements, weights = shingle_sets([text or ""])
+        times = weights.astype(np.int64)
+        nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        out.append(np.sort(mix(np.repeat(elements, times) + GOLDEN * (nth + 1).astype(np.uint64))).tobytes())
+    return pa.array(out, pa.binary())
+
+
+def _joined_parts(one: list[dict], other: list[dict], threshold: float) -> Iterator[tuple[int, int]]:
+    """Pairs of parts that a link between documents of two blocks connects, as far as they are not yet."""
+    sets = [np.frombuffer(row["set"], np.uint64) for row in other]
+    sizes = np.array([len(s) for s in sets])
+    values, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    order = np.argsort(values, kind="stable")
+    values, owner = values[order], owner[order]
+    names = sorted({row["part"] for row in (*one, *other)})
+    number = {name: i for i, name in enumerate(names)}
+    joined = np.arange(len(names))  # the part that each part has become
+    parts = np.array([number[row["part"]] for row in other])
+    for row in one:
+        own = joined[number[row["part"]]]
+        if (joined[parts] == own).all():
+            continue
+        mine = np.frombuffer(row["set"], np.uint64)
+        begin, end = np.searchsorted(values, mine), np.searchsorted(values, mine, "right")
+        met = end - begin
+        spot = np.arange(met.sum()) + np.repeat(begin - np.cumsum(met) + met, met)
+        both = np.bincount(owner[spot], minlength=len(sets))
+        linked = both >= threshold * (len(mine) + sizes - both)
+        for part in np.unique(joined[parts[linked]]):
+            if part != own:
+                yield names[own], names[part]
+                joined[joined == part] = own
+
+
+def compared_in_blocks(waiting: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Links between parts that share a bucket: ``part`` and ``leader_part``.
+
+    ``waiting`` has doc, part, band and bucket. A bucket's documents are packed into blocks of
+    ``BLOCK_BYTES``, and each block meets every block of its bucket once. Rows grow with the
+    documents, however many of them are compared.
+    """
+    bucket = ["band", "bucket"]
+    sets = materialize(texts.join(broadcast_if_small(waiting.select("doc").distinct()), "doc")
+                       .select("doc", packed_set("text").alias("set")))
+    before = Window.partitionBy(*bucket).orderBy("doc").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    blocks = materialize(
+        waiting.select("doc", "part", *bucket).join(sets.select("doc", F.length("set").alias("size")), "doc")
+        .withColumn("block", F.floor(F.sum("size").over(before) / BLOCK_BYTES)).drop("size").join(sets, "doc")
+        .groupBy(*bucket, "block").agg(F.collect_list(F.struct("part", "set")).alias("rows")))
+    # Blocks are numbered up to the last one; a document longer than a block may leave numbers out.
+    met = (blocks.select(*bucket, F.explode(F.sequence(F.lit(0), "block")).alias("other_block"), "block")
+           .join(blocks.select(*bucket, F.col("block").alias("other_block")), [*bucket, "other_block"]))
+    pairs = (met.join(blocks, [*bucket, "block"])
+             .join(blocks.withColumnsRenamed({"block": "other_block", "rows": "others"}), [*bucket, "other_block"]))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for one, other in zip(batch["rows"], batch["others"], strict=True):
+                links = list(_joined_parts(one.as_py(), other.as_py(), threshold))
+                kind = batch.schema.field("rows").type.value_type.field("part").type
+                yield pa.RecordBatch.from_arrays([pa.array([k[i] for k in links], kind) for i in (0, 1)],
+                                                 ["part", "leader_part"])
+
+    kind = waiting.schema["part"].dataType
+    return pairs.select("rows", "others").mapInArrow(compare, StructType().add("part", kind).add("leader_part", kind))
+
+
 def linked_documents(signed: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
     """Class of every document that shares a band with another: ``doc`` and ``part``.
 
     ``signed`` has one row per distinct signature: ``doc`` and its ``bands``. A ``part`` is
-    the smallest document of those known to be connected. Two documents of one band are
-    compared unless they are already in one part, so no link between parts is lost.
+    the smallest document of those known to be connected. Each document is first compared
+    with the leader of its buckets. Where a bucket's documents are not in one part by then,
+    all of them are compared that are still apart, so no link between parts is lost.
     """
     rows = signed.select("doc", F.posexplode("bands").alias("band", "bucket"))
     shared = rows.groupBy("band", "bucket").agg(F.count("*").alias("n")).where("n > 1")
@@ -171,33 +248,22 @@ def linked_documents(signed: DataFrame, docs: DataFrame, threshold: float) -> Da
     compared = materialize(met.groupBy("doc").agg(F.sum("n").alias("met")))
     texts = materialize(docs.select(F.col("doc_id").alias("doc"), "text")
                         .join(broadcast_if_small(compared.select("doc")), "doc").dropDuplicates(["doc"]))
-    parts = compared.select("doc", F.col("doc").alias("part"))
-    bucket = Window.partitionBy("band", "bucket")
-    waiting = met.drop("n").join(compared, "doc").withColumn(
-        "place", F.row_number().over(bucket.orderBy(F.desc("met"), "doc"))).drop("met")
-    waiting = materialize(waiting.withColumn("part", F.col("doc")))
-    done, leading = 0, 1
-    while not waiting.isEmpty():
-        leaders = waiting.where(F.col("place") <= done + leading).select(
-            "band", "bucket", *(F.col(c).alias(f"leader_{c}") for c in ("doc", "part", "place")))
-        pairs = (waiting.join(leaders, ["band", "bucket"])
-                 .where("leader_place < place and leader_part <> part")
-                 .select("doc", "part", "leader_doc", "leader_part").distinct())
-        others = texts.select(F.col("doc").alias("leader_doc"), F.col("text").alias("other"))
-        links = (texts.join(broadcast_if_small(pairs), "doc").join(others, "leader_doc")
-                 .select("part", "leader_part", similarity("text", "other").alias("s"))
-                 .where(F.col("s") >= threshold).select("part", "leader_part"))
+    ranked = met.select("doc", "band", "bucket").join(compared, "doc")
+    leaders = ranked.groupBy("band", "bucket").agg(F.min_by("doc", F.struct(-F.col("met"), "doc")).alias("leader"))
+    pairs = ranked.join(leaders, ["band", "bucket"]).where("doc <> leader").select("doc", "leader").distinct()
+    others = texts.select(F.col("doc").alias("leader"), F.col("text").alias("other"))
+    links = (texts.join(broadcast_if_small(pairs), "doc").join(others, "leader")
+             .where(similarity("text", "other") >= threshold).select("doc", "leader"))
+
+    def renamed(parts: DataFrame, links: DataFrame) -> DataFrame:
         merged = connected_components(links).withColumnRenamed("node", "part")
-        new_part = F.coalesce("component", "part").alias("part")
-        parts = materialize(parts.join(merged, "part", "left").select("doc", new_part))
-        done += leading
-        # Former leaders are done. So are buckets whose documents are all connected by now.
-        waiting = materialize(
-            waiting.where(F.col("place") > done).drop("part").join(parts, "doc")
-            .withColumn("open", F.min("part").over(bucket) < F.max("part").over(bucket))
-            .where("open").drop("open"))
-        leading *= GROWTH
-    return parts
+        return materialize(parts.join(merged, "part", "left").select("doc", F.coalesce("component", "part").alias("part")))
+
+    parts = renamed(compared.select("doc", F.col("doc").alias("part")), links)
+    placed = met.select("doc", "band", "bucket").join(parts, "doc")
+    open_buckets = placed.groupBy("band", "bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    waiting = materialize(placed.join(open_buckets.select("band", "bucket"), ["band", "bucket"]))
+    return renamed(parts, compared_in_blocks(waiting, texts, threshold))
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
@@ -206,7 +272,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> Da
     Two documents are linked if their sets of five-word runs have a weighted Jaccard
     similarity of ``threshold`` or more; a class is everything that links connect. One row
     per input row. Texts without words, null ones included, are alone in their class. Rows
-    without an id take part but cannot name a class. Other columns are left out.
+    without an id are not compared and have no class. Other columns are left out.
     """
     kinds = (StructType().add("doc_id", docs.schema["doc_id"].dataType).add("key", BinaryType())
              .add("bands", ArrayType(LongType())))

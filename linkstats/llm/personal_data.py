@@ -216,7 +216,10 @@ def redact(text: str, spans: list[tuple[str, int, int]]) -> str:
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """``docs`` with personal data in ``text`` replaced, and ``n_chars`` brought up to date."""
+    """``docs`` with personal data in ``text`` replaced, and ``n_chars`` brought up to date.
+
+    All rows stay, repeated ones included; null and empty texts are left as they are.
+    """
     classifier = fit_classifier(docs.select(proposed_spans("text").alias("spans")))
     good = {p for p, chance in classifier.items() if chance >= 0.5}
 

@@ -296,7 +296,11 @@ def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """``docs`` without the rows judged toxic; the model is fitted on the labelled tables."""
+    """``docs`` without the rows judged toxic; the model is fitted on the labelled tables.
+
+    Each row is judged by its text alone, so repeated rows share their fate. Null and empty
+    texts stay.
+    """
     model = fit_toxicity(read_corpus(spark, tables_dir, "documents"),
                          read_corpus(spark, tables_dir, "labels"))
     return docs.where(model.scores(F.col("text")) < THRESHOLD)
