@@ -12,6 +12,7 @@ from linkstats.functions import bits_per_s_to_mbps_2dp, epoch_seconds_to_instant
 from linkstats.schemas import IPERF_MODE
 
 RUN_KEY = ["batch_id", "run_no"]
+LEG_KEY = [*RUN_KEY, "reverse"]
 
 
 def leg_accepted() -> Column:

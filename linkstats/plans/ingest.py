@@ -44,9 +44,19 @@ def ingest_speedtest_docs(spark: SparkSession, docs: DataFrame, store_path: str,
     return fresh.select(*SPEEDTEST_OUTPUT)
 
 
+def quarantine_failed_legs(spark: SparkSession, legs: DataFrame, quarantine_path: str) -> None:
+    """Keep every failed leg with all its columns in ``<quarantine_path>_legs``."""
+    failed = legs.filter(~IP.leg_accepted()).dropDuplicates(IP.LEG_KEY)
+    append_quarantine(spark, failed, f"{quarantine_path.rstrip('/')}_legs", IP.LEG_KEY)
+
+
 def ingest_iperf_legs(spark: SparkSession, legs: DataFrame, store_path: str,
                       quarantine_path: str) -> DataFrame:
-    """Ingest iPerf legs into the store at ``store_path``; returns the appended rows."""
+    """Ingest iPerf legs into the store at ``store_path``; returns the appended rows.
+
+    Runs that cannot be paired go to ``quarantine_path``, and their failed legs beside it.
+    """
+    quarantine_failed_legs(spark, legs, quarantine_path)
     append_quarantine(spark, IP.unpaired_runs(legs), quarantine_path, ["batch_id", "run_no"])
     batches = IP.collapse_runs(IP.pair_legs(legs)).drop("runs").withColumn("day", utc_day("ts"))
     fresh = new_batches(spark, batches, store_path, "iperf_store")

@@ -2,9 +2,8 @@
 
 A store is a Parquet dataset partitioned by ``day`` (UTC date of ``ts``).
 Plain Parquet has no transactions, so every write is made safe to repeat:
-appends skip batch ids that are already stored, and a job that replaces a
-store first computes the new content into the checkpoint folder so that it
-no longer reads the files it overwrites.
+appends skip batch ids that are already stored, and stored rows are changed
+by switching files (see ``replace``), so that a stop loses none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +11,8 @@ from pyspark.sql import functions as F
 
 from linkstats.functions import utc_day
 from linkstats.operators import reports as R
+from linkstats.operators import speedtest as ST
+from linkstats.plans.replace import change_rows, restate_rows
 from linkstats.schemas import TABLE_SCHEMAS
 from linkstats.session import materialize
 from linkstats.sources import path_exists, read_path
@@ -58,13 +59,31 @@ def new_batches(spark: SparkSession, rows: DataFrame, path: str, name: str) -> D
 
 
 def dedupe_store(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Replace a store with one row per batch (its first stored row); returns the new content.
+    """Leave one row per batch in a store, its first stored one; returns the store's new content.
 
-    Running it again changes nothing.
+    Only files that hold a repeated batch are written anew, and a stop midway loses no row
+    (see ``replace``). Running it again changes nothing.
     """
-    merged = materialize(R.dedupe_store(read_store(spark, path, name)))
-    merged.write.mode("overwrite").partitionBy("day").parquet(path)
-    return merged
+    repeated = read_store(spark, path, name).groupBy("batch_id").count().where("count > 1")
+    change_rows(spark, path, name, materialize(repeated.select("batch_id")), R.dedupe_store)
+    return read_store(spark, path, name)
+
+
+def repair_speedtest_store(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
+    """Restate stored speed-test batches from their raw documents; returns the store's new content.
+
+    Mends batches that were stored before all of their runs had arrived, or with a run counted
+    twice. Rows are neither added nor dropped: a batch stored twice is restated twice, and a
+    batch without accepted documents keeps its values. ``created_at`` stays. Only files with a
+    row that differs are written anew, so a second repair changes nothing.
+    """
+    values = [c for c in TABLE_SCHEMAS["speedtest_store"].fieldNames() if c not in ("batch_id", "created_at")]
+    fresh = materialize(ST.collapse_runs(ST.accepted_runs(docs)).withColumn("day", utc_day("ts")).select("batch_id", *values))
+    stored = read_store(spark, path, "speedtest_store").select("batch_id", F.struct(*values).alias("stored"))
+    wrong = (stored.join(fresh.select("batch_id", F.struct(*values).alias("fresh")), "batch_id")
+             .where(~F.col("stored").eqNullSafe(F.col("fresh"))).select("batch_id").distinct())
+    restate_rows(spark, path, "speedtest_store", fresh.join(wrong, "batch_id", "left_semi"))
+    return read_store(spark, path, "speedtest_store")
 
 
 def append_quarantine(spark: SparkSession, rejects: DataFrame, path: str, key: list[str]) -> None:

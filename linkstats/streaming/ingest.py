@@ -1,167 +1,140 @@
 """Speed-test and iPerf ingest run continuously over arriving raw rows.
 
-A batch is only stored once all its runs are in, and a stream cannot know
-that from the rows alone. So rows are buffered per ``batch_id`` in
-checkpointed state (one small list per open batch, repeated rows kept once).
-A batch leaves the buffer in one of two ways:
-
-* with ``idle_timeout_ms`` set, when no row of it has arrived for that long
-  (continuous runs with a processing-time trigger);
-* through ``flush_speedtest`` / ``flush_iperf``, which read the open batches
-  from the stopped query's checkpoint with Spark's state data source and
-  commit them (the end of a bounded run, such as an ``availableNow`` backfill).
-
-Released rows go through the same Spark operators as the batch ingest:
-rejects are quarantined, batches are collapsed, batch ids already in the
-store are skipped (so a replayed micro-batch, a late copy or a second flush
-never stores a batch twice) and the rest is appended, partitioned by day.
+Nothing marks a batch as complete, and runs may arrive long after their batch was stored. So
+the parsed rows are kept in a staging table, and each micro-batch (``foreachBatch``):
+
+1. quarantines what it cannot use and stages the rest, in buckets by batch id. A replayed
+   micro-batch overwrites its own folder, so nothing is staged twice;
+2. averages the batches it touched again, from all of their staged rows;
+3. adds the new batches to the store and restates those it stored before, in one switch of
+   files that loses no row if it is stopped.
+
+Batches that were in the store before the stream first started are left as they are. The
+query itself keeps no state but its position in the input.
 """
 
-import pandas as pd
+import time
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from linkstats.functions import utc_day
 from linkstats.operators import iperf as IP
 from linkstats.operators import speedtest as ST
-from linkstats.plans.store import append_batches, append_quarantine, new_batches
-from linkstats.schemas import IPERF_LEGS, SPEEDTEST_DOCS
-
-BUFFER_STATE = "keys array<string>, rows array<string>"
-RELEASED = "batch_id string, row_key string, row_json string"
-_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-
-
-def _buffer(idle_ms: int | None):
-    def update(key, frames, state):
-        if idle_ms is not None and state.hasTimedOut:
-            keys, rows = state.get
-            state.remove()
-            yield pd.DataFrame({"batch_id": [key[0]] * len(keys), "row_key": list(keys),
-                                "row_json": list(rows)})
-            return
-        keys, rows = state.get if state.exists else ([], [])
-        held = dict(zip(keys, rows))
-        # Frames arrive in Arrow-sized pieces; merging them one at a time keeps memory
-        # proportional to the batch's distinct rows, however many copies arrive.
-        for frame in frames:
-            for k, r in zip(frame["row_key"], frame["row_json"]):
-                held.setdefault(k, r)
-        state.update((list(held), list(held.values())))
-        if idle_ms is not None:
-            state.setTimeoutDuration(idle_ms)
-        yield from ()
-    return update
-
-
-def _buffered(rows: DataFrame, row_key, idle_ms: int | None) -> DataFrame:
-    cols = [c for c in rows.columns if c != "batch_id"]
-    packed = rows.select("batch_id", row_key.alias("row_key"),
-                         F.to_json(F.struct(*cols), _JSON).alias("row_json"))
-    timeout = (GroupStateTimeout.NoTimeout if idle_ms is None
-               else GroupStateTimeout.ProcessingTimeTimeout)
-    return packed.groupBy("batch_id").applyInPandasWithState(
-        _buffer(idle_ms), RELEASED, BUFFER_STATE, "append", timeout)
-
-
-def _unpack(released: DataFrame, schema) -> DataFrame:
-    fields = [f for f in schema.fields if f.name != "batch_id"]
-    inner = F.from_json("row_json", "struct<" + ",".join(
-        f"`{f.name}`: {f.dataType.simpleString()}" for f in fields) + ">", _JSON)
-    return released.select("batch_id", inner.alias("r")).select("batch_id", "r.*")
-
-
-def speedtest_released_runs(docs: DataFrame, idle_ms: int | None) -> DataFrame:
-    """Stream of parsed documents, released per batch once the batch is idle."""
-    parsed = ST.parse_documents(docs).withColumn(
-        "payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
-    return _buffered(parsed, F.col("run_no").cast("string"), idle_ms)
-
-
-def iperf_released_legs(legs: DataFrame, idle_ms: int | None) -> DataFrame:
-    """Stream of raw legs, released per batch once the batch is idle."""
-    key = F.concat_ws("|", F.col("run_no").cast("string"), F.col("reverse").cast("string"))
-    return _buffered(legs, key, idle_ms)
-
-
-def _parsed_schema(spark: SparkSession):
-    return ST.parse_documents(spark.createDataFrame([], SPEEDTEST_DOCS)).schema
-
-
-def commit_speedtest(spark: SparkSession, released: DataFrame, store_path: str,
-                     quarantine_path: str) -> None:
-    """Quarantine, collapse and append released speed-test rows (batch_id, row_key, row_json)."""
-    rows = _unpack(released, _parsed_schema(spark))
-    rejects = (rows.filter(F.col("reason").isNotNull())
-               .select("batch_id", "run_no", "reason", "payload"))
-    append_quarantine(spark, rejects, quarantine_path, ["batch_id", "run_no"])
-    runs = rows.filter(F.col("reason").isNull()).select(*ST.RUN_COLUMNS)
-    batches = ST.collapse_runs(runs).drop("runs").withColumn("day", utc_day("ts"))
-    fresh = new_batches(spark, batches, store_path, "speedtest_store")
-    if not fresh.isEmpty():
-        append_batches(fresh, store_path, "speedtest_store")
-
-
-def commit_iperf(spark: SparkSession, released: DataFrame, store_path: str,
-                 quarantine_path: str) -> None:
-    """Quarantine, pair, collapse and append released iPerf legs (batch_id, row_key, row_json)."""
-    legs = _unpack(released, IPERF_LEGS)
-    append_quarantine(spark, IP.unpaired_runs(legs), quarantine_path, ["batch_id", "run_no"])
-    batches = IP.collapse_runs(IP.pair_legs(legs)).drop("runs").withColumn("day", utc_day("ts"))
-    fresh = new_batches(spark, batches, store_path, "iperf_store")
-    if not fresh.isEmpty():
-        append_batches(fresh, store_path, "iperf_store")
-
-
-def open_batches(spark: SparkSession, checkpoint_path: str) -> DataFrame:
-    """The rows still buffered in a stopped ingest query, as released rows."""
-    state = spark.read.format("statestore").load(checkpoint_path)
-    pairs = F.arrays_zip(F.col("value.groupState.keys").alias("row_key"),
-                         F.col("value.groupState.rows").alias("row_json"))
-    return (state.select(F.col("key.batch_id").alias("batch_id"), F.inline(pairs))
-            .select("batch_id", "row_key", "row_json"))
-
-
-def flush_speedtest(spark: SparkSession, checkpoint_path: str, store_path: str,
-                    quarantine_path: str) -> None:
-    """Commit every batch still open in a stopped speed-test ingest query."""
-    commit_speedtest(spark, open_batches(spark, checkpoint_path), store_path, quarantine_path)
-
-
-def flush_iperf(spark: SparkSession, checkpoint_path: str, store_path: str,
-                quarantine_path: str) -> None:
-    """Commit every batch still open in a stopped iPerf ingest query."""
-    commit_iperf(spark, open_batches(spark, checkpoint_path), store_path, quarantine_path)
-
-
-def start_speedtest_ingest(docs: DataFrame, store_path: str, quarantine_path: str,
-                           checkpoint_path: str, idle_timeout_ms: int | None = None,
-                           trigger: dict | None = None):
-    """Start the speed-test ingest over a stream of documents."""
-    spark = docs.sparkSession
-    released = speedtest_released_runs(docs, idle_timeout_ms)
+from linkstats.plans.ingest import quarantine_failed_legs
+from linkstats.plans.replace import TableFolder, finish_switch, restate_rows
+from linkstats.plans.store import append_quarantine, as_stored, init_store, read_store
+from linkstats.schemas import IPERF_LEGS, SPEEDTEST_RUN, TABLE_SCHEMAS
+from linkstats.session import materialize
+
+#: A micro-batch reads only the buckets of the batches it touches.
+BUCKETS = 16
+BEGUN = "_begun"
+
+
+def _staged(spark: SparkSession, staging_path: str, schema: StructType) -> DataFrame:
+    layout = StructType([*schema]).add("epoch", "long").add("bucket", "integer")
+    return spark.read.schema(layout).parquet(staging_path)
+
+
+def stage_rows(rows: DataFrame, staging_path: str, epoch: int) -> DataFrame:
+    """Stage a micro-batch; returns all rows staged so far of the batches it holds, repeats included."""
+    spark, schema = rows.sparkSession, rows.schema
+    (rows.withColumn("bucket", F.pmod(F.hash("batch_id"), F.lit(BUCKETS)))
+     .write.mode("overwrite").partitionBy("bucket").parquet(f"{staging_path.rstrip('/')}/epoch={epoch}"))
+    if rows.isEmpty():
+        return rows
+    known = _staged(spark, staging_path, schema).where(F.col("epoch") <= epoch)
+    touched = known.where(F.col("epoch") == epoch).select("batch_id", "bucket").distinct()
+    buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
+    return (known.where(F.col("bucket").isin(buckets)).join(touched.select("batch_id"), "batch_id", "left_semi")
+            .select(schema.names))
+
+
+def begun_at(spark: SparkSession, staging_path: str) -> int:
+    """When the stream first started, in microseconds; recorded on the first call."""
+    folder = TableFolder(spark, staging_path)
+    if not folder.holds(BEGUN):
+        folder.save(BEGUN, str(time.time_ns() // 1000))
+    return int(folder.text(BEGUN))
+
+
+def put_batches(batches: DataFrame, store_path: str, name: str, since: int) -> None:
+    """Add batch rows to a store, or restate those that were stored at ``since`` or later.
+
+    Batches stored earlier are left alone, and so are rows that would not change.
+    """
+    spark = batches.sparkSession
+    init_store(spark, store_path, name)
+    finish_switch(spark, store_path)
+    values = [c for c in TABLE_SCHEMAS[name].fieldNames() if c not in ("batch_id", "created_at")]
+    batches = materialize(batches.withColumn("day", utc_day("ts")).select("batch_id", *values))
+    stored = read_store(spark, store_path, name).select(
+        "batch_id", F.struct(*values).alias("stored"), (F.unix_micros("created_at") < since).alias("before"))
+    met = materialize(batches.select("batch_id", F.struct(*values).alias("new")).join(stored, "batch_id")
+                      .groupBy("batch_id").agg(F.bool_or("before").alias("before"),
+                                               F.bool_or(~F.col("new").eqNullSafe(F.col("stored"))).alias("differs")))
+    added = materialize(as_stored(batches.join(met, "batch_id", "left_anti"), name))
+    late = batches.join(met.where("differs and not before"), "batch_id", "left_semi")
+    restate_rows(spark, store_path, name, late, None if added.isEmpty() else added)
+
+
+def take_documents(docs: DataFrame, epoch: int, store_path: str, quarantine_path: str, staging_path: str,
+                   since: int) -> None:
+    """Ingest one micro-batch of speed-test documents."""
+    parsed = materialize(ST.distinct_parsed(docs))
+    rejects = parsed.where("reason is not null").select("batch_id", "run_no", "reason", "payload")
+    append_quarantine(docs.sparkSession, rejects, quarantine_path, ["batch_id", "run_no"])
+    runs = parsed.where("reason is null").select(SPEEDTEST_RUN.fieldNames())
+    known = stage_rows(runs, staging_path, epoch).dropDuplicates(["batch_id", "run_no"])
+    put_batches(ST.collapse_runs(known), store_path, "speedtest_store", since)
+
+
+def take_legs(legs: DataFrame, epoch: int, store_path: str, quarantine_path: str, staging_path: str, since: int) -> None:
+    """Ingest one micro-batch of iPerf legs."""
+    quarantine_failed_legs(legs.sparkSession, legs, quarantine_path)
+    known = stage_rows(legs.dropDuplicates(IP.LEG_KEY), staging_path, epoch)
+    put_batches(IP.collapse_runs(IP.pair_legs(known)), store_path, "iperf_store", since)
+
+
+def quarantine_unpaired(spark: SparkSession, quarantine_path: str, staging_path: str) -> None:
+    """Quarantine the iPerf runs that have no pair of good legs so far.
+
+    A missing leg may still arrive, so this is for the end of a delivery. If the leg comes
+    later, its run is stored all the same.
+    """
+    legs = _staged(spark, staging_path, IPERF_LEGS)
+    append_quarantine(spark, IP.unpaired_runs(legs), quarantine_path, IP.RUN_KEY)
+
+
+def _start(rows: DataFrame, take: Callable[..., None], store_path: str, quarantine_path: str, checkpoint_path: str,
+           staging_path: str | None, trigger: dict | None) -> StreamingQuery:
+    staging_path = staging_path or default_staging(checkpoint_path)
+    since = begun_at(rows.sparkSession, staging_path)
+
+    def process(batch: DataFrame, epoch: int) -> None:
+        if not batch.isEmpty():
+            take(batch, epoch, store_path, quarantine_path, staging_path, since)
+
+    return (rows.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_path)
+            .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
 
-    def commit(batch_df, epoch_id):
-        if not batch_df.isEmpty():
-            commit_speedtest(spark, batch_df, store_path, quarantine_path)
 
-    return (released.writeStream.foreachBatch(commit)
-            .option("checkpointLocation", checkpoint_path)
-            .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
+def default_staging(checkpoint_path: str) -> str:
+    """Where a query stages its rows unless told otherwise: beside its checkpoint."""
+    return f"{checkpoint_path.rstrip('/')}-staged"
 
 
-def start_iperf_ingest(legs: DataFrame, store_path: str, quarantine_path: str,
-                       checkpoint_path: str, idle_timeout_ms: int | None = None,
-                       trigger: dict | None = None):
-    """Start the iPerf ingest over a stream of legs."""
-    spark = legs.sparkSession
-    released = iperf_released_legs(legs, idle_timeout_ms)
+def start_speedtest_ingest(docs: DataFrame, store_path: str, quarantine_path: str, checkpoint_path: str,
+                           staging_path: str | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Start the speed-test ingest over a stream of documents."""
+    return _start(docs, take_documents, store_path, quarantine_path, checkpoint_path, staging_path, trigger)
 
-    def commit(batch_df, epoch_id):
-        if not batch_df.isEmpty():
-            commit_iperf(spark, batch_df, store_path, quarantine_path)
 
-    return (released.writeStream.foreachBatch(commit)
-            .option("checkpointLocation", checkpoint_path)
-            .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
+def start_iperf_ingest(legs: DataFrame, store_path: str, quarantine_path: str, checkpoint_path: str,
+                       staging_path: str | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Start the iPerf ingest over a stream of legs."""
+    return _start(legs, take_legs, store_path, quarantine_path, checkpoint_path, staging_path, trigger)

@@ -12,6 +12,7 @@ from linkstats.operators import iperf as IP
 from linkstats.operators import ping as P
 from linkstats.operators import reports as R
 from linkstats.operators import speedtest as ST
+from linkstats.plans.ingest import ingest_iperf_legs
 from linkstats.schemas import IPERF_LEGS, PING_CAPTURES, SPEEDTEST_DOCS, SPEEDTEST_STORE, IPERF_STORE
 from linkstats.sources import read_path
 from linkstats.streaming import ingest as SI
@@ -123,8 +124,6 @@ def test_speedtest_ingest_stream_equals_batch(spark, scratch):
     _land(spark, parts[2], SPEEDTEST_DOCS, landing)
     SI.start_speedtest_ingest(_stream(spark, SPEEDTEST_DOCS, landing), store, q, ck,
                               trigger=once).awaitTermination()
-    SI.flush_speedtest(spark, ck, store, q)
-    SI.flush_speedtest(spark, ck, store, q)
     got = read_path(spark, store, "speedtest_store").drop("created_at", "day")
     docs = spark.createDataFrame([r for p in parts for r in p], SPEEDTEST_DOCS)
     want = ST.collapse_runs(ST.accepted_runs(docs)).drop("runs")
@@ -144,10 +143,40 @@ def test_iperf_ingest_stream_equals_batch(spark, scratch):
         _land(spark, part, IPERF_LEGS, landing)
         SI.start_iperf_ingest(_stream(spark, IPERF_LEGS, landing), store, q, ck,
                               trigger=once).awaitTermination()
-    SI.flush_iperf(spark, ck, store, q)
+    SI.quarantine_unpaired(spark, q, SI.default_staging(ck))
     got = read_path(spark, store, "iperf_store").drop("created_at", "day")
     legs = spark.createDataFrame([r for p in parts for r in p], IPERF_LEGS)
     want = IP.collapse_runs(IP.pair_legs(legs)).drop("runs")
     assert _rows(got.select(*want.columns)) == _rows(want)
     rejects = {(r.batch_id, r.reason) for r in spark.read.parquet(q).collect()}
     assert rejects == {("i2", "leg_error"), ("i3", "missing_leg")}
+    assert [(r.batch_id, r.reverse, r.error) for r in spark.read.parquet(f"{q}_legs").collect()] == [("i2", True, "refused")]
+
+
+def test_late_runs_restate_their_stored_batch(spark, scratch):
+    store, q, staged = f"{scratch}/store", f"{scratch}/q", f"{scratch}/staged"
+    old = _store_row("b0", 0, "A", 7.0)
+    spark.createDataFrame([old], SPEEDTEST_STORE).write.partitionBy("day").parquet(store)
+    since = SI.begun_at(spark, staged)
+    assert SI.begun_at(spark, staged) == since
+
+    def take(epoch, *docs):
+        SI.take_documents(spark.createDataFrame(docs, SPEEDTEST_DOCS), epoch, store, q, staged, since)
+        rows = read_path(spark, store, "speedtest_store").collect()
+        assert len({r.batch_id for r in rows}) == len(rows)
+        return {r.batch_id: (r.download_mbps, r.server_name) for r in rows}
+
+    assert take(0, _doc("b1", 2, "B", 12_500_000, 30), _doc("b2", 1, "C", 12_500_000, 0)) == {
+        "b0": (7.0, "A"), "b1": (100.0, "B"), "b2": (100.0, "C")}
+    # A late first run changes mean and attributes; a batch of before the stream stays.
+    late = [_doc("b1", 1, "A", 25_000_000, 0), _doc("b0", 1, "Z", 25_000_000, 0), _doc("b1", 2, "B", 12_500_000, 30)]
+    want = {"b0": (7.0, "A"), "b1": (150.0, "A"), "b2": (100.0, "C")}
+    assert take(1, *late) == want
+    assert take(1, *late) == want  # replayed after a stop
+
+
+def test_both_failed_legs_are_kept(spark, scratch):
+    legs = [("i1", 1, "h", rev, err, 1772354765, 10, None, None) for rev, err in ((True, "refused"), (False, "timeout"))]
+    ingest_iperf_legs(spark, spark.createDataFrame(legs, IPERF_LEGS), f"{scratch}/store", f"{scratch}/q")
+    assert {(r.reverse, r.error) for r in spark.read.parquet(f"{scratch}/q_legs").collect()} == {(True, "refused"), (False, "timeout")}
+    assert [r.legs for r in spark.read.parquet(f"{scratch}/q").collect()] == [2]
