@@ -39,36 +39,34 @@ def timeline(speedtest: DataFrame, iperf: DataFrame) -> DataFrame:
     return timeline_rows(speedtest, iperf).orderBy("file", "source")
 
 
-def timeline_rows(speedtest: DataFrame, iperf: DataFrame, by_window: bool = False) -> DataFrame:
+def tagged_results(speedtest: DataFrame, iperf: DataFrame) -> DataFrame:
+    """Results of both tools in one table, each with its ``source`` and second (``file``).
+
+    Results without a time are left out; metrics that iPerf lacks are null.
+    """
+    def tagged(results, source, metrics):
+        return results.where("ts is not null").select(
+            F.lit(source).alias("source"), second_label("ts").alias("file"), "batch_id", "ts", "server_name",
+            *[(F.col(m) if m in metrics else F.lit(None)).cast("double").alias(m) for m in TIMELINE_METRICS])
+
+    return tagged(speedtest, "speedtest", TIMELINE_METRICS).union(tagged(iperf, "iperf", TIMELINE_METRICS[:2]))
+
+
+def average_seconds(results: DataFrame) -> DataFrame:
+    """Timeline rows from ``tagged_results``."""
+    means = [mean_of_present(m).alias(m) for m in TIMELINE_METRICS]
+    return results.groupBy("source", "file").agg(*means, _latest_named().alias("server_name")).select(TIMELINE_COLUMNS)
+
+
+def timeline_rows(speedtest: DataFrame, iperf: DataFrame) -> DataFrame:
     """Per source and second: mean throughput, latency and jitter, and one server name.
 
     ``speedtest`` and ``iperf`` carry at least batch_id, ts, server_name and
     the metrics (stored rows or freshly collapsed batches). Rows without a
     time are left out. The two sources never merge; batches and servers
-    within one second do. With ``by_window`` the second is a 1-second
-    event-time window on ``ts`` (the same grouping), which lets a streaming
-    query with a watermark drop the state of closed seconds.
+    within one second do.
     """
-    def per_second(df, source, metrics):
-        df = df.filter(F.col("ts").isNotNull())
-        if by_window:
-            grouped = df.groupBy(F.lit(source).alias("source"),
-                                 F.window("ts", "1 second").alias("w"))
-        else:
-            grouped = df.groupBy(F.lit(source).alias("source"), second_label("ts").alias("file"))
-        out = grouped.agg(*[mean_of_present(m).alias(m) for m in metrics],
-                          _latest_named().alias("server_name"))
-        if by_window:
-            out = out.withColumn("file", second_label(F.col("w.start"))).drop("w")
-        return out
-
-    none = F.lit(None).cast("double")
-    st = per_second(speedtest, "speedtest", ["download_mbps", "upload_mbps", "download_jitter",
-                                             "latency", "upload_jitter"])
-    ip = (per_second(iperf, "iperf", ["download_mbps", "upload_mbps"])
-          .select("*", none.alias("download_jitter"), none.alias("latency"),
-                  none.alias("upload_jitter")))
-    return st.unionByName(ip).select(*TIMELINE_COLUMNS)
+    return average_seconds(tagged_results(speedtest, iperf))
 
 
 def speedtest_by_server(store: DataFrame) -> DataFrame:

@@ -142,6 +142,17 @@ def collapse_runs(runs: DataFrame) -> DataFrame:
         *SPEEDTEST_METRICS, F.col("first.result_url").alias("result_url"), "runs")
 
 
+def report_runs(docs: DataFrame) -> DataFrame:
+    """Accepted runs with the columns that ``batch_report`` reads.
+
+    The report reads them twice. A run's values travel as one struct, of which no part can be
+    pruned, so both readers need the same shuffle and Spark parses and shuffles only once.
+    """
+    values = F.struct("reason", "server_name", "download_mbps", "upload_mbps")
+    return (parse_documents(docs).groupBy("batch_id", "run_no").agg(F.min(values).alias("run"))
+            .where("run.reason is null").select("batch_id", "run_no", "run.server_name", "run.download_mbps", "run.upload_mbps"))
+
+
 def batch_report(runs: DataFrame) -> DataFrame:
     """Each run's server, download and upload beside its batch's two means and their labels.
 

@@ -33,5 +33,5 @@ def daily_network_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Speed tests, iPerf tests, pings and HTTP transfers of each UTC day side by side."""
     return C.daily_network_report(
         read_table(spark, tables_dir, "speedtest_store"), read_table(spark, tables_dir, "iperf_store"),
-        distinct_samples(read_table(spark, tables_dir, "ping_captures", spread=True)),
+        distinct_samples(read_table(spark, tables_dir, "ping_captures")),
         timed_transfer_rates(read_table(spark, tables_dir, "transfer_chunks")))

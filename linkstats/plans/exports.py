@@ -12,6 +12,7 @@ from linkstats.operators import legacy as L
 from linkstats.operators import reports as R
 from linkstats.plans.reports import _stores
 from linkstats.schemas import TIMELINE_DISPLAY_NAMES
+from linkstats.session import materialize
 from linkstats.sources import read_table
 
 TIMELINE_EXPORT_NAMES = {"source": "Source", **TIMELINE_DISPLAY_NAMES}
@@ -30,6 +31,7 @@ def export_timeline(timeline_rows: DataFrame, out_dir: str,
     each). Returns the folder written, or None when the timeline is empty
     (nothing is written then).
     """
+    timeline_rows = materialize(timeline_rows)
     if timeline_rows.isEmpty():
         return None
     stamp = (now or datetime.datetime.now(datetime.timezone.utc)).strftime("%Y-%m-%d_%H-%M-%S")
@@ -63,7 +65,7 @@ def export_store_timeline(spark: SparkSession, tables_dir: str, out_dir: str) ->
 def export_archive_summary(spark: SparkSession, tables_dir: str, out_dir: str,
                            fmt: str = "csv") -> str:
     """Export the five-metric per-file summary of a table folder's CSV archive."""
-    summary = L.file_summary(read_table(spark, tables_dir, "csv_archive", spread=True),
+    summary = L.file_summary(read_table(spark, tables_dir, "csv_archive"),
                              ["download_mbps", "upload_mbps", "download_jitter", "latency",
                               "upload_jitter"])
     return export_file_summary(summary, out_dir, fmt)

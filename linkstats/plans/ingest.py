@@ -70,7 +70,7 @@ def ingest_speedtest(spark: SparkSession, tables_dir: str, store_path: str | Non
     """Ingest ``speedtest_docs`` of a table folder into its speed-test store."""
     store_path = store_path or table_path(tables_dir, "speedtest_store")
     quarantine_path = quarantine_path or table_path(tables_dir, "speedtest_quarantine")
-    docs = read_table(spark, tables_dir, "speedtest_docs", spread=True, spread_by=["batch_id"])
+    docs = read_table(spark, tables_dir, "speedtest_docs")
     return ingest_speedtest_docs(spark, docs, store_path, quarantine_path)
 
 

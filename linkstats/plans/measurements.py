@@ -11,13 +11,11 @@ from linkstats.operators import iperf as IP
 from linkstats.operators import reports as R
 from linkstats.operators import speedtest as ST
 from linkstats.operators import transfers as TR
-from linkstats.session import has_checkpoint_dir, materialize
 from linkstats.sources import read_table
 
 
 def _docs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    # Small inputs are spread by batch_id, the key of every later grouping.
-    return read_table(spark, tables_dir, "speedtest_docs", spread=True, spread_by=["batch_id"])
+    return read_table(spark, tables_dir, "speedtest_docs")
 
 
 def parse_speedtest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,12 +34,8 @@ def collapse_speedtest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def batch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each run beside its batch's means. The runs are read twice (means, then the join
-    back), so with a checkpoint folder they are parsed once and checkpointed."""
-    runs = parse_speedtest(spark, tables_dir)
-    if has_checkpoint_dir(spark):
-        runs = materialize(runs)
-    return ST.batch_report(runs)
+    """Each run beside its batch's means."""
+    return ST.batch_report(ST.report_runs(_docs(spark, tables_dir)))
 
 
 def mixed_server_batches(spark: SparkSession, tables_dir: str) -> DataFrame:

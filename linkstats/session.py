@@ -22,12 +22,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def has_checkpoint_dir(spark: SparkSession) -> bool:
-    """True when the session names a shared checkpoint folder."""
-    return bool(spark.sparkContext.getCheckpointDir()
-                or spark.conf.get("spark.checkpoint.dir", None))
-
-
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder name under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/linkstats-{purpose}-{uuid.uuid4().hex[:12]}"

@@ -1,10 +1,10 @@
 """Speed-test and iPerf ingest run continuously over arriving raw rows.
 
 Nothing marks a batch as complete, and runs may arrive long after their batch was stored. So
-the parsed rows are kept in a staging table, and each micro-batch (``foreachBatch``):
+the parsed rows are kept in a staging table (see ``staging``), and each micro-batch
+(``foreachBatch``):
 
-1. quarantines what it cannot use and stages the rest, in buckets by batch id. A replayed
-   micro-batch overwrites its own folder, so nothing is staged twice;
+1. quarantines what it cannot use and stages the rest;
 2. averages the batches it touched again, from all of their staged rows;
 3. adds the new batches to the store and restates those it stored before, in one switch of
    files that loses no row if it is stopped.
@@ -19,7 +19,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from linkstats.functions import utc_day
 from linkstats.operators import iperf as IP
@@ -29,31 +28,11 @@ from linkstats.plans.replace import TableFolder, finish_switch, restate_rows
 from linkstats.plans.store import append_quarantine, as_stored, init_store, read_store
 from linkstats.schemas import IPERF_LEGS, SPEEDTEST_RUN, TABLE_SCHEMAS
 from linkstats.session import materialize
+from linkstats.streaming.staging import stage_rows, staged_rows
 
-#: A micro-batch reads only the buckets of the batches it touches.
-BUCKETS = 16
 BEGUN = "_begun"
 
 
-def _staged(spark: SparkSession, staging_path: str, schema: StructType) -> DataFrame:
-    layout = StructType([*schema]).add("epoch", "long").add("bucket", "integer")
-    return spark.read.schema(layout).parquet(staging_path)
-
-
-def stage_rows(rows: DataFrame, staging_path: str, epoch: int) -> DataFrame:
-    """Stage a micro-batch; returns all rows staged so far of the batches it holds, repeats included."""
-    spark, schema = rows.sparkSession, rows.schema
-    (rows.withColumn("bucket", F.pmod(F.hash("batch_id"), F.lit(BUCKETS)))
-     .write.mode("overwrite").partitionBy("bucket").parquet(f"{staging_path.rstrip('/')}/epoch={epoch}"))
-    if rows.isEmpty():
-        return rows
-    known = _staged(spark, staging_path, schema).where(F.col("epoch") <= epoch)
-    touched = known.where(F.col("epoch") == epoch).select("batch_id", "bucket").distinct()
-    buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
-    return (known.where(F.col("bucket").isin(buckets)).join(touched.select("batch_id"), "batch_id", "left_semi")
-            .select(schema.names))
-
-
 def begun_at(spark: SparkSession, staging_path: str) -> int:
     """When the stream first started, in microseconds; recorded on the first call."""
     folder = TableFolder(spark, staging_path)
@@ -89,14 +68,14 @@ def take_documents(docs: DataFrame, epoch: int, store_path: str, quarantine_path
     rejects = parsed.where("reason is not null").select("batch_id", "run_no", "reason", "payload")
     append_quarantine(docs.sparkSession, rejects, quarantine_path, ["batch_id", "run_no"])
     runs = parsed.where("reason is null").select(SPEEDTEST_RUN.fieldNames())
-    known = stage_rows(runs, staging_path, epoch).dropDuplicates(["batch_id", "run_no"])
+    known = stage_rows(runs, staging_path, epoch, ["batch_id"]).dropDuplicates(["batch_id", "run_no"])
     put_batches(ST.collapse_runs(known), store_path, "speedtest_store", since)
 
 
 def take_legs(legs: DataFrame, epoch: int, store_path: str, quarantine_path: str, staging_path: str, since: int) -> None:
     """Ingest one micro-batch of iPerf legs."""
     quarantine_failed_legs(legs.sparkSession, legs, quarantine_path)
-    known = stage_rows(legs.dropDuplicates(IP.LEG_KEY), staging_path, epoch)
+    known = stage_rows(legs.dropDuplicates(IP.LEG_KEY), staging_path, epoch, ["batch_id"])
     put_batches(IP.collapse_runs(IP.pair_legs(known)), store_path, "iperf_store", since)
 
 
@@ -106,7 +85,7 @@ def quarantine_unpaired(spark: SparkSession, quarantine_path: str, staging_path:
     A missing leg may still arrive, so this is for the end of a delivery. If the leg comes
     later, its run is stored all the same.
     """
-    legs = _staged(spark, staging_path, IPERF_LEGS)
+    legs = staged_rows(spark, staging_path, IPERF_LEGS)
     append_quarantine(spark, IP.unpaired_runs(legs), quarantine_path, IP.RUN_KEY)
 
 

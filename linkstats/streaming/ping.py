@@ -1,145 +1,58 @@
 """The ping monitor over captures read as a stream.
 
-Captures may arrive out of seq order, hours late or repeated, and a late
-sample changes the running loss of every later sample of its session, so no
-bounded per-key state can keep the answer exact. Instead each micro-batch
-(``foreachBatch``):
-
-1. parses its captures in the JVM and stores the samples not seen before in a
-   samples table, one folder per micro-batch (a replayed micro-batch
-   overwrites its own folder, so nothing is stored twice);
-2. recomputes the sessions it touched with the same chunked session scan as
-   the batch monitor, so a long session is spread over many tasks;
-3. appends the rows from each touched session's earliest new seq onward (or
-   the touched sessions' summaries), stamped with the micro-batch id as
-   ``version``.
-
-The current answer for a key is its row with the highest version
-(``latest_rows``). The stream's checkpoint tracks the input; the samples
-table is the monitor's durable state.
+Captures may arrive out of seq order, hours late or repeated, and a late sample changes the
+running loss of every later sample of its session. To keep that exact without reading a
+session again, the monitor stores running values by chunk: counted from the start of the
+chunk, beside one summary row that says what the chunk carries over to later ones. Each
+micro-batch (``foreachBatch``) stages its samples and scans only the chunks they lie in.
+
+``current_monitor`` adds what earlier chunks carry over and ``current_summaries`` merges the
+chunk summaries. Both give the answer of the batch jobs for all captures consumed so far.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from linkstats.operators import ping as P
+from linkstats.session import materialize
+from linkstats.streaming.staging import latest, stage_rows
+
+CHUNK = [*P.SESSION, "chunk"]
 
-SESSION = ["session_id", "host"]
-SAMPLE_KEY = [*SESSION, "seq"]
-SAMPLES = T.StructType([
-    T.StructField("session_id", T.StringType()), T.StructField("host", T.StringType()),
-    T.StructField("seq", T.LongType()), T.StructField("ts", T.TimestampType()),
-    T.StructField("latency", T.DoubleType()), T.StructField("epoch", T.LongType())])
-
-
-def store_new_samples(spark: SparkSession, captures: DataFrame, samples_path: str,
-                      epoch: int) -> DataFrame:
-    """Store the micro-batch's samples not already stored by an earlier micro-batch.
-
-    Returns the new samples (read back from the stored folder).
-    """
-    batch = P.parse_captures(captures).dropDuplicates(SAMPLE_KEY)
-    folder = f"{samples_path.rstrip('/')}/epoch={epoch}"
-    try:
-        earlier = (spark.read.schema(SAMPLES).parquet(samples_path)
-                   .filter(F.col("epoch") < epoch).select(*SAMPLE_KEY))
-        batch = batch.join(earlier, SAMPLE_KEY, "left_anti")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
-            raise
-    batch.write.mode("overwrite").parquet(folder)
-    return spark.read.schema(SAMPLES).parquet(samples_path).filter(F.col("epoch") == epoch)
-
-
-def _touched(spark: SparkSession, new: DataFrame, samples_path: str):
-    """Earliest new seq per touched session, and the full stored history of those sessions."""
-    touched = new.groupBy(*SESSION).agg(F.min("seq").alias("from_seq"))
-    history = (spark.read.schema(SAMPLES).parquet(samples_path)
-               .join(touched.select(*SESSION), SESSION, "left_semi").drop("epoch"))
-    return touched, history
-
-
-def monitor_batch(spark: SparkSession, captures: DataFrame, samples_path: str,
-                  epoch: int, chunk_size: int = P.DEFAULT_CHUNK) -> DataFrame:
-    """Monitor rows to emit for one micro-batch of captures (with ``version``)."""
-    new = store_new_samples(spark, captures, samples_path, epoch)
-    touched, history = _touched(spark, new, samples_path)
-    rows = P.scan_samples(history, chunk_size).join(touched, SESSION)
-    return (rows.filter(F.col("seq") >= F.col("from_seq"))
-            .select(*SESSION, "seq", "ts", "latency", "jitter", "packet_loss",
-                    F.lit(epoch).cast("long").alias("version")))
-
-
-def summary_batch(spark: SparkSession, captures: DataFrame, samples_path: str,
-                  epoch: int, chunk_size: int = P.DEFAULT_CHUNK) -> DataFrame:
-    """Session summaries to emit for one micro-batch of captures (with ``version``)."""
-    new = store_new_samples(spark, captures, samples_path, epoch)
-    _, history = _touched(spark, new, samples_path)
-    summary = P.summarize_scan(P.scan_samples(history, chunk_size))
-    return summary.withColumn("version", F.lit(epoch).cast("long"))
-
-
-def latest_rows(emitted: DataFrame, key: list[str]) -> DataFrame:
-    """The current answer: per key, the emitted row with the highest version."""
-    cols = [c for c in emitted.columns if c != "version"]
-    best = F.max_by(F.struct(*cols), F.col("version"))
-    return emitted.groupBy(*key).agg(best.alias("__row")).select("__row.*")
-
-
-def _start(captures: DataFrame, step, output_path: str, checkpoint_path: str,
-           samples_path: str, partition_by: list[str], trigger: dict | None):
-    spark = captures.sparkSession
-
-    def process(batch_df, epoch_id):
-        if batch_df.isEmpty():
-            return
-        out = step(spark, batch_df, samples_path, epoch_id)
-        out.write.mode("append").partitionBy(*partition_by).parquet(output_path)
-
-    return (captures.writeStream.foreachBatch(process)
-            .option("checkpointLocation", checkpoint_path)
-            .trigger(**(trigger or {"processingTime": "1 second"})).start())
 
+def monitor_batch(captures: DataFrame, output_path: str, epoch: int, chunk_size: int = P.DEFAULT_CHUNK) -> None:
+    """Take in one micro-batch: rewrite the running values and summaries of the chunks it touches."""
+    samples = P.parse_captures(captures).withColumn("chunk", F.floor(F.col("seq") / F.lit(chunk_size)))
+    known = stage_rows(samples, f"{output_path}/samples", epoch, CHUNK)
+    scanned = materialize(P.scan_chunks(P.in_chunks(known, chunk_size)))
+    for name, rows in (("rows", scanned), ("chunks", P.summarize_chunks(scanned))):
+        rows.write.mode("overwrite").parquet(f"{output_path}/{name}/epoch={epoch}")
 
-def start_monitor(captures: DataFrame, output_path: str, checkpoint_path: str,
-                  trigger: dict | None = None, samples_path: str | None = None):
-    """Start the monitor stream; versioned rows go to a per-session Parquet log."""
-    samples_path = samples_path or f"{output_path.rstrip('/')}_samples"
-    return _start(captures, monitor_batch, output_path, checkpoint_path, samples_path,
-                  ["session_id"], trigger)
 
+def start_monitor(captures: DataFrame, output_path: str, checkpoint_path: str, trigger: dict | None = None,
+                  chunk_size: int = P.DEFAULT_CHUNK) -> StreamingQuery:
+    """Start the monitor over a stream of captures; it keeps its tables in ``output_path``."""
+    output_path = output_path.rstrip("/")
 
-def start_summary(captures: DataFrame, output_path: str, checkpoint_path: str,
-                  trigger: dict | None = None, samples_path: str | None = None):
-    """Start the session-summary stream; versioned summaries go to Parquet."""
-    samples_path = samples_path or f"{output_path.rstrip('/')}_samples"
-    return _start(captures, summary_batch, output_path, checkpoint_path, samples_path, [],
-                  trigger)
+    def process(batch: DataFrame, epoch: int) -> None:
+        if not batch.isEmpty():
+            monitor_batch(batch, output_path, epoch, chunk_size)
+
+    return (captures.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_path)
+            .trigger(**(trigger or {"processingTime": "1 second"})).start())
 
 
-MONITOR_LOG = T.StructType([
-    T.StructField("seq", T.LongType()), T.StructField("host", T.StringType()),
-    T.StructField("ts", T.TimestampType()), T.StructField("latency", T.DoubleType()),
-    T.StructField("jitter", T.DoubleType()), T.StructField("packet_loss", T.DoubleType()),
-    T.StructField("version", T.LongType()), T.StructField("session_id", T.StringType())])
-SUMMARY_LOG = T.StructType([
-    T.StructField("session_id", T.StringType()), T.StructField("host", T.StringType()),
-    T.StructField("samples", T.LongType()), T.StructField("lost", T.LongType()),
-    T.StructField("jitter", T.DoubleType()), T.StructField("packet_loss", T.DoubleType()),
-    T.StructField("first_ts", T.TimestampType()), T.StructField("last_ts", T.TimestampType()),
-    T.StructField("version", T.LongType())])
+def _current(spark: SparkSession, output_path: str, name: str) -> DataFrame:
+    return latest(spark.read.parquet(f"{output_path.rstrip('/')}/{name}"), CHUNK)
 
 
 def current_monitor(spark: SparkSession, output_path: str) -> DataFrame:
-    """The monitor's current rows: the latest version per (session_id, host, seq)."""
-    emitted = spark.read.schema(MONITOR_LOG).parquet(output_path)
-    return latest_rows(emitted, SAMPLE_KEY).select(
-        *SESSION, "seq", "ts", "latency", "jitter", "packet_loss")
+    """Latency, running jitter and running loss of every sample so far."""
+    joined = P.join_chunks(_current(spark, output_path, "rows"), _current(spark, output_path, "chunks"))
+    return joined.select(*P.SESSION, "seq", "ts", "latency", "jitter", "packet_loss")
 
 
 def current_summaries(spark: SparkSession, output_path: str) -> DataFrame:
-    """The current session summaries: the latest version per (session_id, host)."""
-    emitted = spark.read.schema(SUMMARY_LOG).parquet(output_path)
-    return latest_rows(emitted, SESSION).select(
-        *SESSION, "samples", "lost", "jitter", "packet_loss", "first_ts", "last_ts")
+    """Jitter, loss and time span of every session so far; reads one row per chunk."""
+    return P.merge_sessions(_current(spark, output_path, "chunks"))

@@ -1,48 +1,38 @@
 """The timeline kept current while results are appended to both stores.
 
-Both stores are read as streams and aggregated with Spark's own streaming
-aggregation (state: one row of partial means per source and second). Each
-micro-batch's changed timeline rows are appended with the micro-batch id, so
-the current timeline is, per (source, file), the row of the latest batch.
+Both stores are read as streams. Each micro-batch stages its results and averages again only
+the seconds they fall into, from all results staged for those seconds, so a result counts
+however late it arrives and the query keeps no state that grows.
 """
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from linkstats.operators import reports as R
+from linkstats.streaming.staging import latest, stage_rows
 
+SECOND = ["source", "file"]
 
-def timeline_updates(speedtest: DataFrame, iperf: DataFrame,
-                     watermark: str | None = None) -> DataFrame:
-    """Streaming timeline aggregation (no ordering; use output mode ``update``).
-
-    Without ``watermark`` every second keeps its state, so the result stays
-    exact however late a stored row arrives. With a watermark such as
-    ``"2 hours"``, seconds older than the watermark are closed and their state
-    dropped; rows arriving later than that no longer change the timeline.
-    """
-    if watermark is None:
-        return R.timeline_rows(speedtest, iperf)
-    return R.timeline_rows(speedtest.withWatermark("ts", watermark),
-                           iperf.withWatermark("ts", watermark), by_window=True)
-
-
-def start_timeline(speedtest: DataFrame, iperf: DataFrame, output_path: str,
-                   checkpoint_path: str, trigger: dict | None = None,
-                   watermark: str | None = None):
-    """Start the timeline stream; changed rows are appended to ``output_path`` with ``epoch``."""
-    def write(batch_df, epoch_id):
-        (batch_df.withColumn("epoch", F.lit(epoch_id).cast("long"))
-         .write.mode("append").parquet(output_path))
-
-    return (timeline_updates(speedtest, iperf, watermark).writeStream.outputMode("update")
-            .foreachBatch(write).option("checkpointLocation", checkpoint_path)
-            .trigger(**(trigger or {"processingTime": "60 seconds"})).start())
-
-
-def current_timeline(snapshots: DataFrame) -> DataFrame:
-    """The current timeline from appended snapshots: the latest epoch per (source, file)."""
-    cols = [c for c in snapshots.columns if c != "epoch"]
-    best = F.max_by(F.struct(*cols), F.col("epoch"))
-    return (snapshots.groupBy("source", "file").agg(best.alias("__row")).select("__row.*")
-            .select(*R.TIMELINE_COLUMNS))
+
+def timeline_batch(results: DataFrame, output_path: str, epoch: int) -> None:
+    """Take in one micro-batch of ``tagged_results`` rows."""
+    known = stage_rows(results, f"{output_path}/results", epoch, SECOND)
+    R.average_seconds(known).write.mode("overwrite").parquet(f"{output_path}/seconds/epoch={epoch}")
+
+
+def start_timeline(speedtest: DataFrame, iperf: DataFrame, output_path: str, checkpoint_path: str,
+                   trigger: dict | None = None) -> StreamingQuery:
+    """Start the timeline over streams of both stores; it keeps its tables in ``output_path``."""
+    output_path = output_path.rstrip("/")
+
+    def process(batch: DataFrame, epoch: int) -> None:
+        if not batch.isEmpty():
+            timeline_batch(batch, output_path, epoch)
+
+    return (R.tagged_results(speedtest, iperf).writeStream.foreachBatch(process)
+            .option("checkpointLocation", checkpoint_path).trigger(**(trigger or {"processingTime": "60 seconds"})).start())
+
+
+def current_timeline(spark: SparkSession, output_path: str) -> DataFrame:
+    """The timeline of all results so far."""
+    return latest(spark.read.parquet(f"{output_path.rstrip('/')}/seconds"), SECOND).select(R.TIMELINE_COLUMNS)

@@ -52,24 +52,20 @@ PARTS = [
 ]
 
 
-def test_ping_streams_equal_batch_across_restart(spark, scratch):
-    landing, out, summ = f"{scratch}/in", f"{scratch}/out", f"{scratch}/summary"
-    once = {"availableNow": True}
-    _land(spark, PARTS[0], PING_CAPTURES, landing)
-    _land(spark, PARTS[1], PING_CAPTURES, landing)
-    SP.start_monitor(_stream(spark, PING_CAPTURES, landing), out, f"{scratch}/c1", once).awaitTermination()
-    SP.start_summary(_stream(spark, PING_CAPTURES, landing), summ, f"{scratch}/c2", once).awaitTermination()
-    _land(spark, PARTS[2], PING_CAPTURES, landing)
-    SP.start_monitor(_stream(spark, PING_CAPTURES, landing), out, f"{scratch}/c1", once).awaitTermination()
-    SP.start_summary(_stream(spark, PING_CAPTURES, landing), summ, f"{scratch}/c2", once).awaitTermination()
-
+@pytest.mark.parametrize("chunk", [2, 1 << 16])
+def test_ping_stream_equals_batch_across_restart(spark, scratch, chunk):
+    landing, out = f"{scratch}/in", f"{scratch}/out"
+    for parts in (PARTS[:2], PARTS[2:]):
+        for part in parts:
+            _land(spark, part, PING_CAPTURES, landing)
+        SP.start_monitor(_stream(spark, PING_CAPTURES, landing), out, f"{scratch}/c", {"availableNow": True},
+                         chunk).awaitTermination()
     batch = spark.createDataFrame([r for p in PARTS for r in p], PING_CAPTURES)
-    got = SP.current_monitor(spark, out)
-    cols = ["session_id", "host", "seq", "ts", "latency", "jitter", "packet_loss"]
-    assert _rows(got.select(*cols)) == _rows(P.monitor(batch, 2).select(*cols))
-    got = SP.current_summaries(spark, summ)
-    cols = ["session_id", "host", "samples", "lost", "jitter", "packet_loss", "first_ts", "last_ts"]
-    assert _rows(got.select(*cols)) == _rows(P.session_summary(batch).select(*cols))
+    assert _rows(SP.current_monitor(spark, out)) == _rows(P.monitor(batch, 3))
+    assert _rows(SP.current_summaries(spark, out)) == _rows(P.session_summary(batch, 3))
+    # The last delivery holds samples of session a from seq 3 on; a chunk before those is not written again.
+    written = {(r.session_id, r.chunk) for r in spark.read.parquet(f"{out}/chunks/epoch=2").collect()}
+    assert written == ({("a", 1), ("a", 2), ("a", 4), ("b", 1)} if chunk == 2 else {("a", 0), ("b", 0)})
 
 
 def _store_row(batch_id, second, server, dl):
@@ -78,8 +74,7 @@ def _store_row(batch_id, second, server, dl):
             float("nan"), "u", T0, ts.date())
 
 
-@pytest.mark.parametrize("watermark", [None, "1 hour"])
-def test_timeline_stream_equals_batch(spark, scratch, watermark):
+def test_timeline_stream_equals_batch(spark, scratch):
     st_rows = [[_store_row("s1", 0, "A", 100.0), _store_row("s2", 0, None, 50.0)],
                [_store_row("s3", 0, "B", 30.0), _store_row("s1", 0, "A", 100.0)],
                [_store_row("s4", 5, None, 80.0)]]
@@ -90,9 +85,8 @@ def test_timeline_stream_equals_batch(spark, scratch, watermark):
     for i, part in enumerate(st_rows):
         _land(spark, part, SPEEDTEST_STORE, st_land)
         STL.start_timeline(_stream(spark, SPEEDTEST_STORE, st_land),
-                           _stream(spark, IPERF_STORE, ip_land), out, f"{scratch}/c",
-                           once, watermark).awaitTermination()
-    got = STL.current_timeline(spark.read.parquet(out))
+                           _stream(spark, IPERF_STORE, ip_land), out, f"{scratch}/c", once).awaitTermination()
+    got = STL.current_timeline(spark, out)
     want = R.timeline(spark.createDataFrame([r for p in st_rows for r in p], SPEEDTEST_STORE),
                       spark.createDataFrame([ip_row], IPERF_STORE))
     assert _rows(got) == _rows(want)

@@ -1,3 +1,5 @@
+import datetime
+import glob
 import os
 
 from pyspark.sql import functions as F
@@ -85,14 +87,33 @@ def test_dedupe_is_idempotent(spark, sf001, scratch):
     assert os.path.isdir(st) and any(d.startswith("day=") for d in os.listdir(st))
 
 
-def test_ping_logs_one_per_session(spark, sf0001, scratch):
+def test_ping_logs_read_back_in_order(spark, scratch):
+    # Made-up sessions: one in many files, names with odd characters, an empty one.
+    names = [("long", "h"), ("a/b=c+d %41é", "x:y"), ("007", ""), ("007", "h")]
+    start = datetime.datetime(2026, 3, 1)
+    rows = [(s, h, seq, start + datetime.timedelta(microseconds=seq), None if seq % 5 == 0 else seq / 3, 0.5, 100 / seq)
+            for i, (s, h) in enumerate(names) for seq in range(1, 3000 if i == 0 else 9, 2)]
+    frame = spark.createDataFrame(rows, "session_id string, host string, seq long, ts timestamp, latency double, "
+                                        "jitter double, packet_loss double").repartition(5)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # several files for the long session
+    try:
+        for _ in range(2):  # writing again replaces the logs
+            PJ.write_ping_logs(frame, f"{scratch}/logs")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    got = sorted(tuple(r) for r in PJ.read_ping_logs(spark, f"{scratch}/logs").fillna(-1.0).collect())
+    want, line = [], {}
+    for s, h, _, *values in rows:
+        line[s, h] = line.get((s, h), 0) + 1
+        want.append((s, h, line[s, h], *(-1.0 if v is None else v for v in values)))
+    assert got == sorted(want)
+    files = glob.glob(f"{scratch}/logs/session_id=long/*/*.csv")
+    assert len(files) > 1
+    for file in files:
+        with open(file) as text:
+            assert text.readline() == "timestamp,host,latency,jitter,packet_loss\n"
+
+
+def test_ping_monitor_logs_every_session(spark, sf0001, scratch):
     rows = PJ.ping_monitor(spark, sf0001, f"{scratch}/logs")
-    sessions = {r.session_id for r in rows.select("session_id").distinct().collect()}
-    dirs = {d.split("=", 1)[1] for d in os.listdir(f"{scratch}/logs") if d.startswith("session_id=")}
-    assert dirs == sessions
-    some = sorted(sessions)[0]
-    text = "".join(open(os.path.join(f"{scratch}/logs/session_id={some}", f)).read()
-                   for f in sorted(os.listdir(f"{scratch}/logs/session_id={some}")) if f.endswith(".csv"))
-    assert text.startswith("timestamp,host,latency,jitter,packet_loss\n")
-    logged = spark.read.option("header", True).option("nullValue", "None").csv(f"{scratch}/logs")
-    assert logged.count() == rows.count()
+    assert _rows(rows, ["session_id", "host"]) == _rows(PJ.read_ping_logs(spark, f"{scratch}/logs"), ["session_id", "host"])
