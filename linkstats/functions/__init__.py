@@ -5,6 +5,7 @@ from linkstats.functions.text import (
     cell_number,
     cell_or_null,
     csv_fields,
+    decimal_number,
     is_missing_token,
     ping_latency_ms,
 )
@@ -30,8 +31,8 @@ from linkstats.functions.units import (
 
 __all__ = [
     "bits_per_s_to_mbps_2dp", "bytes_per_s_to_mbps", "cell_is_bad_number", "cell_number",
-    "cell_or_null", "csv_fields", "datetime_label", "epoch_seconds_to_instant",
-    "is_missing_token", "mean_of_present", "nan_to_null", "parse_instant", "ping_latency_ms",
+    "cell_or_null", "csv_fields", "datetime_label", "decimal_number",
+    "epoch_seconds_to_instant", "is_missing_token", "mean_of_present", "nan_to_null", "parse_instant", "ping_latency_ms",
     "round_half_even", "second_label", "seconds_to_ms", "transfer_mbps", "two_decimals",
     "utc_day", "utc_hour", "utc_text",
 ]

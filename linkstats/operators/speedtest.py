@@ -12,8 +12,8 @@ from pyspark.sql import types as T
 
 from linkstats.functions import (
     bytes_per_s_to_mbps,
+    decimal_number,
     mean_of_present,
-    nan_to_null,
     parse_instant,
     two_decimals,
 )
@@ -43,23 +43,21 @@ RUN_COLUMNS = ["batch_id", "run_no", "mode", "ts", "server_id", "server_name", "
                "download_jitter", "upload_jitter", "result_url"]
 
 
-def _number(text):
-    return nan_to_null(text.try_cast("double"))
-
-
 def parse_documents(docs: DataFrame) -> DataFrame:
     """Parse every document into run columns plus ``reason`` (null when accepted).
 
     ``docs`` has batch_id, run_no and payload. The payload is kept for
     quarantine. Duplicates are not removed here.
     """
-    # Read as the only element of an array, text after the object makes the parse fail or
-    # adds elements. The parser stops at the first closing bracket, so ends are checked too.
-    one = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), T.ArrayType(_DOC), _JSON_OPTIONS)
-    step1 = docs.select("batch_id", "run_no", "payload", one.alias("found"))
+    # The document is read as an array's first element and followed by one that holds its
+    # digest. Only a text that is exactly one object leaves that element in second place:
+    # brackets of its own end the array early or add elements.
+    digest = F.md5(F.col("payload").cast("binary"))
+    pair = F.concat(F.lit("["), "payload", F.lit(',{"timestamp":"'), digest, F.lit('"}]'))
+    step1 = docs.select("batch_id", "run_no", "payload", F.from_json(pair, T.ArrayType(_DOC), _JSON_OPTIONS).alias("found"))
     step1 = step1.withColumn("d", F.get("found", F.lit(0)))
-    is_object = F.coalesce((F.size("found") == 1) & F.col("d").isNotNull()
-                           & F.col("payload").rlike(r"(?s)^\s*\{.*\}\s*$"), F.lit(False))
+    is_object = F.coalesce((F.size("found") == 2) & (F.get("found", F.lit(1))["timestamp"] == digest)
+                           & F.col("d").isNotNull() & F.col("payload").rlike(r"(?s)^\s*\{.*\}\s*$"), F.lit(False))
     step2 = step1.select("batch_id", "run_no", "payload", is_object.alias("is_object"),
                          F.col("d.timestamp").alias("timestamp_text"),
                          *[F.col(f"d.{s}").alias(s) for s in _SECTIONS[1:]])
@@ -90,12 +88,12 @@ def parse_documents(docs: DataFrame) -> DataFrame:
         F.col("server")["name"].alias("server_name"),
         F.col("server")["location"].alias("location"),
         F.col("interface")["externalIp"].alias("client_ip"),
-        bytes_per_s_to_mbps(_number(F.col("download")["bandwidth"])).alias("download_mbps"),
-        bytes_per_s_to_mbps(_number(F.col("upload")["bandwidth"])).alias("upload_mbps"),
-        _number(F.col("ping")["latency"]).alias("latency"),
-        _number(F.col("ping")["jitter"]).alias("idle_jitter"),
-        _number(F.col("download_latency")["jitter"]).alias("download_jitter"),
-        _number(F.col("upload_latency")["jitter"]).alias("upload_jitter"),
+        bytes_per_s_to_mbps(decimal_number(F.col("download")["bandwidth"])).alias("download_mbps"),
+        bytes_per_s_to_mbps(decimal_number(F.col("upload")["bandwidth"])).alias("upload_mbps"),
+        decimal_number(F.col("ping")["latency"]).alias("latency"),
+        decimal_number(F.col("ping")["jitter"]).alias("idle_jitter"),
+        decimal_number(F.col("download_latency")["jitter"]).alias("download_jitter"),
+        decimal_number(F.col("upload_latency")["jitter"]).alias("upload_jitter"),
         F.col("result")["url"].alias("result_url"),
     )
 

@@ -1,76 +1,43 @@
 """Compare a Spark result with a DuckDB query over the same tables."""
 
 import datetime
-import math
+import decimal
 import os
 
 import duckdb
-import pandas as pd
 
 TABLES = ["speedtest_docs", "iperf_legs", "ping_captures", "transfer_chunks", "csv_archive",
           "speedtest_store", "iperf_store"]
 
 
-def duck(sql: str, tables_dir: str) -> pd.DataFrame:
+def duck(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
         p = os.path.join(tables_dir, f"{t}.parquet")
         if os.path.exists(p):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
-    return con.execute(sql).df()
+    result = con.sql(sql).to_arrow_table()
+    return result.column_names, [tuple(r.values()) for r in result.to_pylist()]
 
 
 def _norm_value(v):
-    if v is None or v is pd.NaT:
-        return None
-    if isinstance(v, int) and not isinstance(v, bool):
-        v = float(v)
-    if isinstance(v, float):
-        # pandas turns nulls of numeric columns into NaN on both sides, so NaN reads as null.
-        if math.isnan(v):
-            return None
-        return round(v + 1e-9, 6)
-    if isinstance(v, pd.Timestamp):
-        if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
-        return v.isoformat()
+    """Values as both engines show them. NaN stays apart from null."""
+    if isinstance(v, (int, float, decimal.Decimal)) and not isinstance(v, bool):
+        return "NaN" if v != v else round(float(v) + 1e-9, 6)
     if isinstance(v, datetime.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
-        return pd.Timestamp(v).isoformat()
-    if isinstance(v, datetime.date):
-        return pd.Timestamp(v).isoformat()
-    if isinstance(v, (bool,)):
-        return bool(v)
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    if hasattr(v, "item"):
-        v = v.item()
-        return _norm_value(v)
-    return v
+        return (v.astimezone(datetime.timezone.utc).replace(tzinfo=None) if v.tzinfo else v).isoformat()
+    return v.isoformat() if isinstance(v, datetime.date) else v
 
 
-def normalise(pdf: pd.DataFrame) -> list[tuple]:
-    rows = []
-    for rec in pdf.itertuples(index=False, name=None):
-        rows.append(tuple(_norm_value(v) for v in rec))
-    return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
+def normalise(rows) -> list[tuple]:
+    return sorted((tuple(map(_norm_value, row)) for row in rows), key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
-def spark_rows(df) -> tuple[list[str], list[tuple]]:
-    pdf = df.toPandas()
-    return list(pdf.columns), normalise(pdf)
-
-
-def assert_same(df, sql: str, tables_dir: str, nan_is_null: bool = True):
-    cols, got = spark_rows(df)
-    ref = duck(sql, tables_dir)
-    assert cols == list(ref.columns), (cols, list(ref.columns))
-    want = normalise(ref)
+def assert_same(df, sql: str, tables_dir: str):
+    columns, want = duck(sql, tables_dir)
+    assert df.columns == columns
+    got, want = normalise(df.collect()), normalise(want)
     assert len(got) == len(want), (len(got), len(want))
-    for g, w in zip(got, want):
+    for g, w in zip(got, want, strict=True):
         assert g == w, (g, w)

@@ -39,6 +39,7 @@ def test_instants_without_seconds_or_time(spark):
 @pytest.mark.parametrize("payload, object_", [
     ('{"ping": {"latency": NaN}}', True), ('{"ping": 3}', True), ('{"a": 1} tail', False),
     ('{"a": 1}{"b": 2}', False), ('{"a": 1},{"b": 2}', False), ("{'a': 1}", False), ('{"a": 1}]', False),
+    ('{"a": 1}] {}', False), ('{"a": 1}],{}', False), ('{"a": 1}] junk }', False), (' {"a": [1]}\n', True),
     ("[1]", False), ("null", False), ("", False)])
 def test_documents_are_one_json_object(spark, payload, object_):
     docs = spark.createDataFrame([("b", 1, payload)], "batch_id string, run_no long, payload string")
