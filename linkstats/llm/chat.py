@@ -14,6 +14,8 @@ from linkstats.llm.tables import read_corpus
 #: Turns in one rendered part.
 PART_TURNS = 256
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>\n"
+#: The markers that divide messages. Inside a message their first bar is escaped with a backslash.
+MARKER, ESCAPED = r"<\|(im_start|im_end)\|>", r"<\\|$1|>"
 
 
 def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
@@ -24,12 +26,13 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataF
     other than system; a null role is the participant "unknown", a null text an empty message.
     Turns without a number come last, in parts of their own by text hash. Repeated rows are one message;
     messages that share a turn number follow each other by speaker and text. A conversation of
-    system messages only has no participants and no rows. Other columns are left out.
+    system messages only has no participants and no rows. Markers in a message are escaped, so
+    it cannot pose as a turn of its own. Other columns are left out.
     """
     number = F.col("turn").cast("long")
     said = turns.select(
         "conv_id", number.alias("turn"), F.coalesce("role", F.lit("unknown")).alias("speaker"),
-        F.coalesce("text", F.lit("")).alias("said"),
+        F.regexp_replace(F.coalesce("text", F.lit("")), MARKER, ESCAPED).alias("said"),
         # Rows without a number can't be told apart by it: their texts spread them over parts.
         F.coalesce(F.floor(number / part_turns), F.lit(1 << 40) + F.pmod(F.xxhash64("text"), F.lit(64))).alias("part"))
     people = (said.where("speaker <> 'system'").select(F.col("conv_id").alias("_conv"), F.col("speaker").alias("perspective"))

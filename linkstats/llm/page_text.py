@@ -32,12 +32,17 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "del", "dfn", "em", "font", "i", "img", "ins",
           "kbd", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var",
           "wbr"}
-#: Elements, and words in class, id or role, that are no part of an article.
+#: Elements that are no part of an article.
 ASIDE = {"nav", "header", "footer", "aside", "form", "button", "select", "menu", "head", "title", "dialog"}
-ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|nav|navigation|navbar|menu|breadcrumbs?"
-    r"|sidebar|footer|header|comments?|replies|disqus|cookies?|consent|notice|newsletter|subscribe|popup|modal|share"
-    r"|social|related|search|complementary|contentinfo)(?:$|[\s_-])", re.I)
+#: Words that mark such parts in a class, id or role.
+ASIDE_NAMES = set("""ad ads advert adverts advertisement sponsor sponsored promo banner nav navigation navbar menu
+breadcrumb breadcrumbs sidebar footer header comment comments reply replies disqus cookie cookies consent notice newsletter
+subscribe popup modal share social related search complementary contentinfo""".split())
+#: Words that may stand beside them in a name, as in "site-footer". Any other word names a topic, as in "social-policy".
+PLAIN_NAMES = set("""site page global top bottom left right main primary secondary area bar block box button buttons
+container content desktop form group inner item items label left link links list mobile outer panel post posts row section
+slot space text title unit widget widgets wrap wrapper""".split())
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Elements that end an open paragraph.
 BLOCKS = {"address", "article", "aside", "blockquote", "center", "dd", "details", "dialog", "dir", "div", "dl", "dt",
           "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup",
@@ -59,6 +64,58 @@ NAMED = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|(
 SPACE = re.compile(r"\s+")
 
 
+def names_aside(attributes: str) -> bool:
+    """Whether a class, id or role says that an element is no part of an article.
+
+    One of its names must hold a word of ``ASIDE_NAMES`` and otherwise only plain ones.
+    """
+    for found in NAMED.findall(attributes):
+        for name in (found[0] or found[1] or found[2]).lower().split():
+            words = {w for w in re.split(r"[_-]+|\d+", name) if w}
+            if words & ASIDE_NAMES and words <= ASIDE_NAMES | PLAIN_NAMES:
+                return True
+    return False
+
+
+class OpenElements:
+    """The elements that are open at a place of the page, innermost last.
+
+    Where each name was last opened is kept as well, so no step depends on the depth.
+    """
+
+    def __init__(self) -> None:
+        self.stack: list[tuple[str, bool]] = []
+        self._places: dict[str, list[int]] = {}
+
+    @property
+    def holder(self) -> tuple[str, bool]:
+        return self.stack[-1] if self.stack else ("", False)
+
+    def open(self, name: str, aside: bool) -> None:
+        self._places.setdefault(name, []).append(len(self.stack))
+        self.stack.append((name, aside))
+
+    def last(self, names: set[str]) -> int:
+        """Place of the innermost open element with one of the names; -1 without one."""
+        return max((self._places[n][-1] for n in names if self._places.get(n)), default=-1)
+
+    def close(self, place: int) -> None:
+        """Close the element at a place and all within it."""
+        while len(self.stack) > place:
+            self._places[self.stack.pop()[0]].pop()
+
+    def end_implied(self, name: str) -> None:
+        """Close the elements that a ``name`` ends by its start, as their end tags may be omitted."""
+        if self.holder[0] == "head" and name not in IN_HEAD:
+            self.close(len(self.stack) - 1)
+        rules = [IMPLIED_ENDS[name]] if name in IMPLIED_ENDS else []
+        if name in BLOCKS:
+            rules.append(({"p"}, CELLS))
+        for ended, within in rules:
+            while (place := self.last(ended)) > self.last(within):
+                self.close(place)
+
+
 def pieces(page: str) -> Iterator[tuple[str, str, str, bool]]:
     """The page as text and tags in order: kind, holder, value and whether inside a main element.
 
@@ -66,49 +123,34 @@ def pieces(page: str) -> Iterator[tuple[str, str, str, bool]]:
     innermost open element; a leading "-" marks everything within an element that is no part
     of an article.
     """
-    stack: list[tuple[str, bool]] = []
+    now = OpenElements()
+
+    def text(value: str) -> tuple[str, str, str, bool]:
+        holder, aside = now.holder
+        return "text", "-" * aside + holder, value, now.last(MAIN) >= 0
+
     at = 0
     for m in MARKUP.finditer(page):
         if m.start() > at:
-            yield _text(stack, page[at: m.start()])
+            yield text(page[at: m.start()])
         at = m.end()
         if not m[3]:
             continue
         name = m[3].lower()
         if not m[2]:
-            _end_implied(stack, name)
-            named = any(ASIDE_NAMES.search(x[0] or x[1] or x[2]) for x in NAMED.findall(m[4])) if m[4].strip() else False
-            aside = (name in ASIDE or named and name not in ("html", "body", *MAIN)) or bool(stack) and stack[-1][1]
-            yield "tag", "-" * aside + name, "", any(n in MAIN for n, _ in stack)
+            now.end_implied(name)
+            # The id of a heading names its topic, and the page's own frame is never aside.
+            named = name not in HEADINGS | MAIN | {"html", "body"} and bool(m[4].strip()) and names_aside(m[4])
+            aside = name in ASIDE or named or now.holder[1]
+            yield "tag", "-" * aside + name, "", now.last(MAIN) >= 0
             if name not in VOID:
-                stack.append((name, aside))
+                now.open(name, aside)
         else:
-            yield "end", name, "", any(n in MAIN for n, _ in stack)
-            if any(n == name for n, _ in stack):
-                while stack.pop()[0] != name:
-                    pass
+            yield "end", name, "", now.last(MAIN) >= 0
+            if (place := now.last({name})) >= 0:
+                now.close(place)
     if at < len(page):
-        yield _text(stack, page[at:])
-
-
-def _end_implied(stack: list[tuple[str, bool]], name: str) -> None:
-    """Close the elements that a ``name`` ends by its start, as their end tags may be omitted."""
-    if stack and stack[-1][0] == "head" and name not in IN_HEAD:
-        stack.pop()
-    rules = [IMPLIED_ENDS[name]] if name in IMPLIED_ENDS else []
-    if name in BLOCKS:
-        rules.append(({"p"}, CELLS))
-    for ended, within in rules:
-        for i in range(len(stack) - 1, -1, -1):
-            if stack[i][0] in within:
-                break
-            if stack[i][0] in ended:
-                del stack[i:]
-
-
-def _text(stack: list[tuple[str, bool]], value: str) -> tuple[str, str, str, bool]:
-    holder, aside = stack[-1] if stack else ("", False)
-    return "text", "-" * aside + holder, value, any(n in MAIN for n, _ in stack)
+        yield text(page[at:])
 
 
 def learn_weights(pages: DataFrame, limit: int = LABELLED_PAGES) -> dict[str, float]:
@@ -129,8 +171,10 @@ def learn_weights(pages: DataFrame, limit: int = LABELLED_PAGES) -> dict[str, fl
         yield pd.DataFrame([(k, inside[k], outside[k]) for k in inside.keys() | outside.keys()],
                            columns=["item", "inside", "outside"])
 
-    sample = (pages.where(F.col("html").rlike("(?i)<(article|main)[\\s>]")).select("html", "page_id")
-              .orderBy(F.xxhash64("page_id"), "page_id").limit(limit).select("html"))
+    # Only ids are sorted; the chosen pages stay where they are read.
+    chosen = (pages.where(F.col("html").rlike("(?i)<(article|main)[\\s>]")).select("page_id").distinct()
+              .orderBy(F.xxhash64("page_id"), "page_id").limit(limit))
+    sample = pages.select("page_id", "html").join(F.broadcast(chosen), "page_id").select("html")
     rows = (sample.mapInPandas(count, "item string, inside long, outside long").groupBy("item")
             .agg(F.sum("inside").alias("i"), F.sum("outside").alias("o")).orderBy(F.desc(F.expr("i + o")), "item")
             .limit(1000).collect())
