@@ -8,6 +8,7 @@ classifier adds looser ones, such as secrets, names and phone numbers without a
 """
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -86,10 +87,16 @@ def candidates(text: str) -> list[tuple[str, int, int, bool]]:
             strict = luhn(digits)
             out.append(("card" if strict else "number", *m.span(), strict))
     out += [("phone", *m.span(), True) for m in PHONE.finditer(text) if 9 <= len(DIGIT.findall(m[0])) <= 15]
-    taken = [(s, e) for _, s, e, strict in out if strict]
+    # Strict spans merged into separate ones in order, so the only one that can overlap is found by bisection.
+    taken: list[tuple[int, int]] = []
+    for start, end in sorted((s, e) for _, s, e, strict in out if strict):
+        if taken and start <= taken[-1][1]:
+            start, end = taken[-1][0], max(taken.pop()[1], end)
+        taken.append((start, end))
     for kind, pattern in (("phone", LOOSE_PHONE), ("secret", SECRET)):
         for m in pattern.finditer(text):
-            if not any(s < m.end() and m.start() < e for s, e in taken):
+            before = bisect_left(taken, (m.end(),)) - 1
+            if before < 0 or taken[before][1] <= m.start():
                 out.append((kind, *m.span(), False))
     return out
 
