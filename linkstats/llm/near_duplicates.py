@@ -211,26 +211,35 @@ def compared_in_blocks(waiting: DataFrame, texts: DataFrame, threshold: float) -
     sets = materialize(texts.join(broadcast_if_small(waiting.select("doc").distinct()), "doc")
                        .select("doc", packed_set("text").alias("set")))
     before = Window.partitionBy(*bucket).orderBy("doc").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    blocks = materialize(
+    placed = materialize(
         waiting.select("doc", "part", *bucket).join(sets.select("doc", F.length("set").alias("size")), "doc")
-        .withColumn("block", F.floor(F.sum("size").over(before) / BLOCK_BYTES)).drop("size").join(sets, "doc")
-        .groupBy(*bucket, "block").agg(F.collect_list(F.struct("part", "set")).alias("rows")))
-    # Blocks are numbered up to the last one; a document longer than a block may leave numbers out.
-    met = (blocks.select(*bucket, F.explode(F.sequence(F.lit(0), "block")).alias("other_block"), "block")
-           .join(blocks.select(*bucket, F.col("block").alias("other_block")), [*bucket, "other_block"]))
-    pairs = (met.join(blocks, [*bucket, "block"])
-             .join(blocks.withColumnsRenamed({"block": "other_block", "rows": "others"}), [*bucket, "other_block"]))
+        .withColumn("block", F.floor(F.sum("size").over(before) / BLOCK_BYTES)).drop("size"))
+
+    def packed(rows: DataFrame) -> DataFrame:
+        return (rows.join(sets, "doc").groupBy(*bucket, "block")
+                .agg(F.collect_list(F.struct("part", "set")).alias("rows")))
+
+    # A block meets itself without a join. Only buckets of several blocks are packed once more, to be joined.
+    pairs = packed(placed).select("rows", F.lit(None).alias("others"))
+    several = placed.where("block > 0").select(*bucket).distinct()
+    if not several.isEmpty():
+        blocks = materialize(packed(placed.join(several, bucket, "left_semi")))
+        # Numbers run up to the last block; a document longer than a block may leave some out.
+        met = blocks.where("block > 0").select("*", F.explode(F.sequence(F.lit(0), F.col("block") - 1)).alias("other_block"))
+        pairs = pairs.union(met.join(blocks.withColumnsRenamed({"block": "other_block", "rows": "others"}),
+                                     [*bucket, "other_block"]).select("rows", "others"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for one, other in zip(batch["rows"], batch["others"], strict=True):
-                links = list(_joined_parts(one.as_py(), other.as_py(), threshold))
+                rows = one.as_py()
+                links = list(_joined_parts(rows, other.as_py() or rows, threshold))
                 kind = batch.schema.field("rows").type.value_type.field("part").type
                 yield pa.RecordBatch.from_arrays([pa.array([k[i] for k in links], kind) for i in (0, 1)],
                                                  ["part", "leader_part"])
 
     kind = waiting.schema["part"].dataType
-    return pairs.select("rows", "others").mapInArrow(compare, StructType().add("part", kind).add("leader_part", kind))
+    return pairs.mapInArrow(compare, StructType().add("part", kind).add("leader_part", kind))
 
 
 def linked_documents(signed: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
