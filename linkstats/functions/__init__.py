@@ -16,6 +16,7 @@ from linkstats.functions.times import (
     second_label,
     utc_day,
     utc_hour,
+    utc_hour_of_day,
     utc_text,
 )
 from linkstats.functions.units import (
@@ -34,5 +35,5 @@ __all__ = [
     "cell_or_null", "csv_fields", "datetime_label", "decimal_number",
     "epoch_seconds_to_instant", "is_missing_token", "mean_of_present", "nan_to_null", "parse_instant", "ping_latency_ms",
     "round_half_even", "second_label", "seconds_to_ms", "transfer_mbps", "two_decimals",
-    "utc_day", "utc_hour", "utc_text",
+    "utc_day", "utc_hour", "utc_hour_of_day", "utc_text",
 ]

@@ -86,6 +86,12 @@ def utc_hour(ts) -> Column:
     return F.timestamp_micros(hours * F.lit(_MICROS_PER_HOUR))
 
 
+def utc_hour_of_day(ts) -> Column:
+    """Hour of the UTC day, 0 to 23, independent of the session time zone."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.pmod(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_HOUR)), F.lit(24)).cast("int")
+
+
 def parse_instant(text) -> Column:
     """ISO-8601 text to an instant; an offset is applied, no offset means UTC.
 

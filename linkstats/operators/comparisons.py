@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkstats.functions import mean_of_present, nan_to_null, utc_day
+from linkstats.functions import mean_of_present, nan_to_null, utc_day, utc_hour_of_day
+from linkstats.operators.speedtest import LOADED_LATENCIES
 
 #: Stored and fresh means differ if they are further apart than this share of the fresh one.
 TOLERANCE = 1e-6
@@ -65,16 +66,71 @@ def download_vs_history(batches: DataFrame) -> DataFrame:
     Only strictly earlier batches count as history. A ``ratio`` of 0.5 means half the usual
     speed. Batches without a time, client, server or download are left out.
     """
-    columns = ["batch_id", "client_ip", "server_id", "ts", "download_mbps"]
-    earlier = (Window.partitionBy("client_ip", "server_id").orderBy(F.unix_micros("ts"))
-               .rangeBetween(Window.unboundedPreceding, -1))
-    usual = F.col("earlier_download_mbps")
-    return (batches.select(columns).dropna()
-            .withColumn("earlier_batches", F.count(F.lit(1)).over(earlier))
-            .withColumn("earlier_download_mbps", F.avg("download_mbps").over(earlier))
+    line, columns = ["client_ip", "server_id"], ["batch_id", "client_ip", "server_id", "ts", "download_mbps"]
+    tests = batches.select(columns).dropna().withColumn("day", utc_day("ts"))
+    # Histories are scanned day by day, and each day adds what earlier days carry over.
+    same_day = (Window.partitionBy(*line, "day").orderBy(F.unix_micros("ts"))
+                .rangeBetween(Window.unboundedPreceding, -1))
+    days_before = Window.partitionBy(*line).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (tests.groupBy(*line, "day").agg(F.count(F.lit(1)).alias("n"), F.sum("download_mbps").alias("total"))
+               .select(*line, "day", F.sum("n").over(days_before).alias("n"),
+                       F.sum("total").over(days_before).alias("total")))
+    zero, usual = F.lit(0), F.col("earlier_download_mbps")
+    number = F.count(F.lit(1)).over(same_day) + F.coalesce("n", zero)
+    total = F.coalesce(F.sum("download_mbps").over(same_day), zero) + F.coalesce("total", zero)
+    return (tests.join(carried, [*line, "day"])
+            .select(*columns, number.alias("earlier_batches"), total.alias("total"))
+            .withColumn("earlier_download_mbps", F.try_divide("total", "earlier_batches")).drop("total")
             .withColumn("ratio", F.when(usual != 0, F.col("download_mbps") / usual)))
 
 
+def busy_hours(batches: DataFrame) -> DataFrame:
+    """Per UTC hour of the day, how batches compare with what is usual on their line and server.
+
+    A batch's relative value is its own divided by the mean of all batches of the same client
+    and server; 0.8 in ``relative_download`` means a fifth slower than usual. A value that is
+    the only one of its client and server says nothing and is left out, as is a usual value of 0.
+
+    Batches are first reduced to sums per client, server, hour and set of values present: at
+    most 24 x 8 rows of a client and server are looked at together, however many tests it ran.
+    """
+    metrics = {"relative_download": "download_mbps", "relative_upload": "upload_mbps", "relative_latency": "latency"}
+    line = ["client_ip", "server_id"]
+    tests = batches.dropna(subset=["ts", *line]).select(
+        *line, utc_hour_of_day("ts").alias("hour"),
+        *[nan_to_null(m).alias(m) for m in metrics.values()])
+    sums = tests.groupBy(*line, "hour", *[F.col(m).isNotNull().alias(f"has_{m}") for m in metrics.values()]).agg(
+        F.count(F.lit(1)).alias("tests"), *[F.sum(m).alias(m) for m in metrics.values()])
+    whole_line = Window.partitionBy(*line)
+
+    def relative(metric: str) -> Column:
+        """Sum of the relative values of a row's batches; null if they have none."""
+        known = F.sum(F.when(F.col(f"has_{metric}"), F.col("tests"))).over(whole_line)
+        usual = F.sum(metric).over(whole_line) / known
+        return F.when((known > 1) & (usual != 0), F.col(metric) / usual)
+
+    def mean(name: str) -> Column:
+        counted = F.sum(F.when(F.col(name).isNotNull(), F.col("tests")))
+        return (F.sum(name) / counted).alias(name)
+
+    compared = sums.select("hour", "tests", *[relative(m).alias(name) for name, m in metrics.items()])
+    return (compared.where(F.coalesce(*metrics).isNotNull()).groupBy("hour")
+            .agg(F.sum("tests").alias("batches"), *[mean(name) for name in metrics]))
+
+
+def latency_under_load(runs: DataFrame) -> DataFrame:
+    """Per client, its latency on an idle line and during downloads and uploads, in ms.
+
+    An increase is the mean over the runs that report both latencies, so it can differ from
+    the difference of the two means. Every run weighs the same.
+    """
+    idle = nan_to_null("latency")
+    means = [F.avg(idle).alias("idle_latency"), *[mean_of_present(c).alias(c) for c in LOADED_LATENCIES]]
+    increases = [F.avg(nan_to_null(c) - idle).alias(c.replace("latency", "increase")) for c in LOADED_LATENCIES]
+    return (runs.where("client_ip is not null").groupBy("client_ip")
+            .agg(F.count(F.lit(1)).alias("runs"), *means, *increases))
+
+
 def server_picker(runs: DataFrame) -> DataFrame:
     """Servers to choose from, labelled by the name and place that their latest run reports.
 

@@ -42,6 +42,9 @@ RUN_COLUMNS = ["batch_id", "run_no", "mode", "ts", "server_id", "server_name", "
                "client_ip", "download_mbps", "upload_mbps", "latency", "idle_jitter",
                "download_jitter", "upload_jitter", "result_url"]
 
+#: Latencies while the line is busy, in ms. A document may lack them.
+LOADED_LATENCIES = ["download_latency", "upload_latency"]
+
 
 def parse_documents(docs: DataFrame) -> DataFrame:
     """Parse every document into run columns plus ``reason`` (null when accepted).
@@ -95,6 +98,7 @@ def parse_documents(docs: DataFrame) -> DataFrame:
         decimal_number(F.col("download_latency")["jitter"]).alias("download_jitter"),
         decimal_number(F.col("upload_latency")["jitter"]).alias("upload_jitter"),
         F.col("result")["url"].alias("result_url"),
+        *[decimal_number(F.col(c)["iqm"]).alias(c) for c in LOADED_LATENCIES],
     )
 
 
@@ -115,6 +119,12 @@ def accepted_runs(docs: DataFrame) -> DataFrame:
     return distinct_parsed(docs).filter(F.col("reason").isNull()).select(*RUN_COLUMNS)
 
 
+def loaded_runs(docs: DataFrame) -> DataFrame:
+    """Accepted runs with their client, idle latency and latencies under load."""
+    return (distinct_parsed(docs).filter(F.col("reason").isNull())
+            .select("batch_id", "run_no", "client_ip", "latency", *LOADED_LATENCIES))
+
+
 def rejected_documents(docs: DataFrame) -> DataFrame:
     """One row per distinct (batch_id, run_no) whose document is not accepted, with the reason."""
     return (distinct_parsed(docs).filter(F.col("reason").isNotNull())

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkstats.operators import comparisons as C
 from linkstats.operators.ping import distinct_samples
+from linkstats.operators.speedtest import loaded_runs
 from linkstats.operators.transfers import timed_transfer_rates
 from linkstats.plans.measurements import collapse_iperf, collapse_speedtest, parse_speedtest
 from linkstats.sources import read_table
@@ -25,6 +26,15 @@ def download_vs_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.download_vs_history(collapse_speedtest(spark, tables_dir))
 
 
+def busy_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours of the day at which lines are slower than usual."""
+    return C.busy_hours(collapse_speedtest(spark, tables_dir))
+
+
+def latency_under_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.latency_under_load(loaded_runs(read_table(spark, tables_dir, "speedtest_docs")))
+
+
 def server_picker(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.server_picker(parse_speedtest(spark, tables_dir))
 

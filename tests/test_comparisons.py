@@ -1,11 +1,17 @@
 """Comparisons of measurements, on small rows made up for the tests."""
 
+import collections
 import datetime as dt
+import json
+import random
 
 import pytest
 
 from linkstats.operators import comparisons as C
 from linkstats.plans import comparisons as plans
+from linkstats.plans.measurements import collapse_speedtest
+from linkstats.sources import read_table
+from tests.rules_speedtest import parse
 
 NOON = dt.datetime(2026, 3, 1, 12)
 NAN = float("nan")
@@ -52,6 +58,83 @@ def test_history_is_strictly_earlier(spark):
         ("a", 0, None, None), ("b", 0, None, None), ("late", 2, 60.0, 0.5), ("other", 0, None, None)]
 
 
+def test_history_carries_over_days(spark):
+    """Every batch of a long history equals a plain search through all earlier ones."""
+    rng = random.Random(5)
+    rows = [(str(i), "c", rng.randrange(2), at(rng.randrange(0, 120, 6)), float(rng.randrange(3))) for i in range(80)]
+    batches = spark.createDataFrame(
+        rows, "batch_id string, client_ip string, server_id long, ts timestamp, download_mbps double")
+    got = {r.batch_id: (r.earlier_batches, r.earlier_download_mbps, r.ratio) for r in C.download_vs_history(batches).collect()}
+    for batch_id, _, server, ts, mbps in rows:
+        past = [r[4] for r in rows if r[2] == server and r[3] < ts]
+        usual = sum(past) / len(past) if past else None
+        assert got[batch_id] == (len(past), pytest.approx(usual), pytest.approx(mbps / usual) if usual else None)
+
+
+BATCH = "client_ip string, server_id long, ts timestamp, download_mbps double, upload_mbps double, latency double"
+
+
+def test_busy_hours_compare_with_the_same_line(spark):
+    batches = spark.createDataFrame([
+        ("a", 1, at(0), 50.0, None, 0.0), ("a", 1, at(24), 100.0, 8.0, 0.0), ("a", 1, at(1), 150.0, NAN, 0.0),
+        ("b", 1, at(0), 3.0, 2.0, None), ("b", 1, at(1), 1.0, 6.0, None), ("a", 2, at(2), 9.0, 9.0, 9.0),
+        (None, 1, at(0), 1.0, 1.0, 1.0), ("a", None, at(0), 1.0, 1.0, 1.0), ("a", 1, None, 1.0, 1.0, 1.0)], BATCH)
+    # Uploads of "a" rest on one batch, latencies of "a" are all 0, and server 2 has one batch.
+    assert tuples(C.busy_hours(batches)) == [
+        (12, 3, pytest.approx((0.5 + 1.0 + 1.5) / 3), 0.5, None), (13, 2, pytest.approx((1.5 + 0.5) / 2), 1.5, None)]
+
+
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+def test_busy_hours_match_plain_means(spark, data_root, table_set):
+    tables = f"{data_root}/{table_set}"
+    batches = [r for r in collapse_speedtest(spark, tables).collect()
+               if None not in (r.ts, r.client_ip, r.server_id)]
+    want = collections.defaultdict(lambda: ([], [], [], set()))
+    for i, metric in enumerate(("download_mbps", "upload_mbps", "latency")):
+        lines = collections.defaultdict(list)
+        for r in batches:
+            if r[metric] is not None:
+                lines[r.client_ip, r.server_id].append(r)
+        for rows in lines.values():
+            usual = sum(r[metric] for r in rows) / len(rows)
+            for r in rows if len(rows) > 1 and usual else []:
+                want[r.ts.hour][i].append(r[metric] / usual)
+                want[r.ts.hour][3].add(r.batch_id)
+    got = {r.hour: r[1:] for r in plans.busy_hours(spark, tables).collect()}
+    assert got == {hour: (len(ids), *[pytest.approx(sum(v) / len(v)) if v else None for v in values])
+                   for hour, (*values, ids) in want.items()}
+
+
+def test_latency_under_load_pairs_values_of_one_run(spark):
+    runs = spark.createDataFrame([
+        ("a", 10.0, 30.0, None), ("a", NAN, 100.0, 5.0), ("a", 20.0, 60.0, 25.0), ("b", None, None, None),
+        (None, 1.0, 1.0, 1.0)], "client_ip string, latency double, download_latency double, upload_latency double")
+    assert tuples(C.latency_under_load(runs)) == [
+        ("a", 3, 15.0, pytest.approx(190 / 3), 15.0, 30.0, 5.0), ("b", 1, None, None, None, None, None)]
+
+
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+def test_latency_under_load_matches_documents(spark, data_root, table_set):
+    tables = f"{data_root}/{table_set}"
+    docs = {(r.batch_id, r.run_no): r.payload for r in read_table(spark, tables, "speedtest_docs").collect()}
+    clients = collections.defaultdict(lambda: ([], [], [], [], []))
+    runs = collections.Counter()
+    for payload in docs.values():
+        reason, run = parse(payload)
+        if reason or run["client_ip"] is None:
+            continue
+        runs[run["client_ip"]] += 1
+        doc = json.loads(payload)
+        idle, down, up = (v if isinstance(v, (int, float)) and v == v else None for v in (
+            doc["ping"]["latency"], doc["download"]["latency"].get("iqm"), doc["upload"]["latency"].get("iqm")))
+        values = (idle, down, up, *[None if None in (v, idle) else v - idle for v in (down, up)])
+        for known, value in zip(clients[run["client_ip"]], values, strict=True):
+            known.extend([] if value is None else [value])
+    got = {r.client_ip: r[1:] for r in plans.latency_under_load(spark, tables).collect()}
+    assert got == {ip: (runs[ip], *[pytest.approx(sum(v) / len(v)) if v else None for v in values])
+                   for ip, values in clients.items()}
+
+
 def test_server_picker_takes_latest_complete_name(spark):
     runs = spark.createDataFrame([
         ("a", 1, 7, "Old", "Town", NOON), ("b", 1, 7, "New ", "Town", at(1)), ("c", 1, 7, None, "Town", at(2)),
