@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from linkstats.session import materialize
 
-#: Tables of at most this many narrow rows are sent to every executor.
-BROADCAST_ROWS = 1_000_000
+#: Tables of at most this many bytes in memory are sent to every executor.
+BROADCAST_BYTES = 64 << 20
+#: Bytes that a row takes beside its values, and an element of an array beside its text.
+ROW_BYTES, ELEMENT_BYTES = 32, 48
 
 
 def read_corpus(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -36,7 +38,23 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, folds: int, f
     return texts.join(F.broadcast(chosen), "_id").select("text", "y")
 
 
+def _bytes_in_memory(df: DataFrame) -> Column:
+    """About the bytes that a row of ``df`` takes in memory, whatever the length of its values."""
+    size = F.lit(ROW_BYTES)
+    for name, kind in df.dtypes:
+        size += F.lit(8)
+        if kind.startswith("array"):
+            size += F.coalesce(F.size(name) * ELEMENT_BYTES + F.octet_length(F.col(name).cast("string")), F.lit(0))
+        elif kind in ("string", "binary"):
+            size += F.coalesce(F.octet_length(name), F.lit(0))
+    return size.cast("long")
+
+
 def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """``df`` computed once, and marked for broadcast only if its counted rows are few."""
+    """``df`` computed once, and marked for broadcast only if its measured bytes are few.
+
+    A larger table is left to Spark, which shuffles both sides of the join.
+    """
     df = materialize(df)
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+    total = df.agg(F.sum(_bytes_in_memory(df)).alias("bytes")).first()["bytes"]
+    return F.broadcast(df) if (total or 0) <= BROADCAST_BYTES else df

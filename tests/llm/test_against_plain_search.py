@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from linkstats.llm import contamination, mixing
+from linkstats.llm import contamination, mixing, tables
 
 
 def plain_leaks(text, items):
@@ -26,9 +26,22 @@ def plain_leaks(text, items):
     return len(own), len(hit), sorted(found)
 
 
-@pytest.mark.parametrize("seed", range(2))
-def test_leaks_equal_plain_search(spark, seed):
-    """Few different words, so that windows overlap, repeat and nearly match."""
+def test_only_few_bytes_are_broadcast(spark):
+    """One row may be too large: what counts is the length of its texts and arrays."""
+    rows = spark.range(1).selectExpr("id", "cast(null as string) as nothing", "repeat('x', 1000) as text")
+    long = spark.range(1).selectExpr(f"repeat('x', {tables.BROADCAST_BYTES}) as text")
+    wide = spark.range(1).selectExpr("sequence(1, 2000000) as numbers")
+
+    def hinted(df):
+        return "broadcast" in tables.broadcast_if_small(df)._jdf.queryExecution().logical().toString().lower()
+
+    assert [hinted(df) for df in (rows, rows.limit(0), long, wide)] == [True, True, False, False]
+
+
+@pytest.mark.parametrize("seed,most_bytes", [(0, tables.BROADCAST_BYTES), (1, tables.BROADCAST_BYTES), (1, -1)])
+def test_leaks_equal_plain_search(spark, monkeypatch, seed, most_bytes):
+    """Few different words, so that windows overlap, repeat and nearly match. Once without broadcasts."""
+    monkeypatch.setattr(tables, "BROADCAST_BYTES", most_bytes)
     rng = random.Random(seed)
     # Not all of these change case alike: only ASCII letters may be folded.
     vocabulary = ["a", "B", "É", "é", "7", "ß", "İ"]
