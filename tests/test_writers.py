@@ -117,3 +117,17 @@ def test_ping_logs_read_back_in_order(spark, scratch):
 def test_ping_monitor_logs_every_session(spark, sf0001, scratch):
     rows = PJ.ping_monitor(spark, sf0001, f"{scratch}/logs")
     assert _rows(rows, ["session_id", "host"]) == _rows(PJ.read_ping_logs(spark, f"{scratch}/logs"), ["session_id", "host"])
+
+
+def test_reading_logs_joins_nothing(spark, scratch):
+    """Logs come as many files; a table of them, or of their lines, is never sent to every task."""
+    # Made-up logs, one of two files.
+    for name, lines in (("a/x", 2), ("a/y", 1), ("b/x", 1)):
+        session, part = name.split("/")
+        folder = f"{scratch}/logs/session_id={session}/monitored_host=h"
+        os.makedirs(folder, exist_ok=True)
+        with open(f"{folder}/{part}.csv", "w") as file:
+            file.write("timestamp,host,latency,jitter,packet_loss\n" + f"2026-03-01T00:00:00,h,{lines},0,0\n" * lines)
+    logs = PJ.read_ping_logs(spark, f"{scratch}/logs")
+    assert sorted((r.session_id, r.line_no, r.latency) for r in logs.collect()) == [("a", 1, 2), ("a", 2, 2), ("a", 3, 1), ("b", 1, 1)]
+    assert "Join" not in logs._jdf.queryExecution().executedPlan().toString()
