@@ -131,3 +131,19 @@ def test_reading_logs_joins_nothing(spark, scratch):
     logs = PJ.read_ping_logs(spark, f"{scratch}/logs")
     assert sorted((r.session_id, r.line_no, r.latency) for r in logs.collect()) == [("a", 1, 2), ("a", 2, 2), ("a", 3, 1), ("b", 1, 1)]
     assert "Join" not in logs._jdf.queryExecution().executedPlan().toString()
+
+
+def test_ping_logs_replace_those_of_their_sessions(spark, scratch):
+    logs = f"{scratch}/logs"
+    # Made-up rows; the older logs were written by Spark, in folders that it named.
+    names = ["a/b=c+d %41é", "x:[y]{z}^'\"#*?\\", "", "kept"]
+    rows = spark.createDataFrame([(n, "h", 1, datetime.datetime(2026, 3, 1), 1.5, 0.0, 0.0) for n in names],
+                                 "session_id string, host string, seq long, ts timestamp, latency double, jitter double, packet_loss double")
+    old = rows.selectExpr("session_id", "host as monitored_host", "'2026-01-01T00:00:00' as timestamp", "host", "9.0 as latency", "jitter", "packet_loss")
+    old.write.partitionBy("session_id", "monitored_host").option("header", "true").csv(logs)
+    PJ.write_ping_logs(rows.where("session_id <> 'kept'"), logs)
+    assert {r.session_id: r.latency for r in PJ.read_ping_logs(spark, logs).collect()} == dict.fromkeys(names, 1.5) | {"kept": 9.0}
+    assert PJ.read_ping_logs(spark, logs).count() == len(names)
+    # A short log is one file, with no other beside it.
+    PJ.write_ping_logs(rows.selectExpr("'new' as session_id", "host", "seq", "ts", "latency", "jitter", "packet_loss").limit(1), logs)
+    assert len(os.listdir(f"{logs}/session_id=new/monitored_host=h")) == 1
