@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linkstats.operators import ping as P
 from linkstats.session import materialize
-from linkstats.streaming.staging import latest, stage_rows
+from linkstats.streaming.staging import latest, newest, stage_rows
 
 CHUNK = [*P.SESSION, "chunk"]
 
@@ -43,16 +43,16 @@ def start_monitor(captures: DataFrame, output_path: str, checkpoint_path: str, t
             .trigger(**(trigger or {"processingTime": "1 second"})).start())
 
 
-def _current(spark: SparkSession, output_path: str, name: str) -> DataFrame:
-    return latest(spark.read.parquet(f"{output_path.rstrip('/')}/{name}"), CHUNK)
-
-
 def current_monitor(spark: SparkSession, output_path: str) -> DataFrame:
     """Latency, running jitter and running loss of every sample so far."""
-    joined = P.join_chunks(_current(spark, output_path, "rows"), _current(spark, output_path, "chunks"))
+    rows, chunks = (spark.read.parquet(f"{output_path.rstrip('/')}/{name}") for name in ("rows", "chunks"))
+    # Chunks are few beside their samples: hashing them saves sorting all samples for each join.
+    last = newest(chunks, CHUNK).hint("shuffle_hash")
+    rows, chunks = (table.join(last, [*CHUNK, "epoch"]) for table in (rows, chunks))
+    joined = P.join_chunks(rows, chunks.hint("shuffle_hash"))
     return joined.select(*P.SESSION, "seq", "ts", "latency", "jitter", "packet_loss")
 
 
 def current_summaries(spark: SparkSession, output_path: str) -> DataFrame:
     """Jitter, loss and time span of every session so far; reads one row per chunk."""
-    return P.merge_sessions(_current(spark, output_path, "chunks"))
+    return P.merge_sessions(latest(spark.read.parquet(f"{output_path.rstrip('/')}/chunks"), CHUNK))

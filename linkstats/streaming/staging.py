@@ -30,7 +30,11 @@ def stage_rows(rows: DataFrame, staging_path: str, epoch: int, key: list[str]) -
     return own.join(touched.select(*key), key, "left_semi").select(schema.names)
 
 
+def newest(table: DataFrame, key: list[str]) -> DataFrame:
+    """The last micro-batch (``epoch``) that wrote each key."""
+    return table.groupBy(*key).agg(F.max("epoch").alias("epoch"))
+
+
 def latest(table: DataFrame, key: list[str]) -> DataFrame:
     """The rows that the last micro-batch to write each key wrote for it."""
-    newest = table.groupBy(*key).agg(F.max("epoch").alias("epoch"))
-    return table.join(newest, [*key, "epoch"]).drop("epoch")
+    return table.join(newest(table, key), [*key, "epoch"]).drop("epoch")

@@ -68,6 +68,21 @@ def test_ping_stream_equals_batch_across_restart(spark, scratch, chunk):
     assert written == ({("a", 1), ("a", 2), ("a", 4), ("b", 1)} if chunk == 2 else {("a", 0), ("b", 0)})
 
 
+def _plan(spark, build):
+    """The plan of ``build()`` as for tables too large to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        return build()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_reading_the_monitor_does_not_sort_all_samples(spark, scratch):
+    SP.monitor_batch(spark.createDataFrame(PARTS[0], PING_CAPTURES), scratch, 0)
+    plan = _plan(spark, lambda: SP.current_monitor(spark, scratch))
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def _store_row(batch_id, second, server, dl):
     ts = T0 + datetime.timedelta(seconds=second)
     return (batch_id, "SpeedTest", ts, 1, server, "L", "192.0.2.1", dl, dl / 2, 10.0, 1.0, 2.0,
