@@ -27,7 +27,8 @@ def stage_rows(rows: DataFrame, staging_path: str, epoch: int, key: list[str]) -
     touched = known.where(F.col("epoch") == epoch).select(*key, "bucket").distinct()
     buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
     own = known.where((F.col("epoch") <= epoch) & F.col("bucket").isin(buckets))
-    return own.join(touched.select(*key), key, "left_semi").select(schema.names)
+    # Only the keys of this micro-batch are held in memory; everything staged so far need not be sorted.
+    return own.join(touched.select(*key).hint("shuffle_hash"), key, "left_semi").select(schema.names)
 
 
 def newest(table: DataFrame, key: list[str]) -> DataFrame:

@@ -18,6 +18,7 @@ from linkstats.sources import read_path
 from linkstats.streaming import ingest as SI
 from linkstats.streaming import ping as SP
 from linkstats.streaming import timeline as STL
+from linkstats.streaming.staging import stage_rows
 
 T0 = datetime.datetime(2026, 3, 1, 12, 0, 0)
 
@@ -83,6 +84,12 @@ def test_reading_the_monitor_does_not_sort_all_samples(spark, scratch):
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_a_micro_batch_does_not_sort_all_staged_rows(spark, scratch):
+    rows = spark.createDataFrame(PARTS[0], PING_CAPTURES)
+    plan = _plan(spark, lambda: stage_rows(rows, scratch, 0, ["session_id"]))
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def _store_row(batch_id, second, server, dl):
     ts = T0 + datetime.timedelta(seconds=second)
     return (batch_id, "SpeedTest", ts, 1, server, "L", "192.0.2.1", dl, dl / 2, 10.0, 1.0, 2.0,
